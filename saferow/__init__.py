@@ -8,4 +8,12 @@ Vehicle equipment against crash-test ratings is the worked configuration
 (`saferow.vehicles`).
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Ship this package's Python helpers (UDFs, the classifier runner) with the
+# tasks that use them, so executors need no separate install of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "sources", "plans", "streaming", "vehicles"]

@@ -77,7 +77,7 @@ def fit_linear(train: DataFrame, names: Sequence[str], n_indicators: int) -> Lin
         shift = sum(coefs[k:]) / n_indicators
         coefs = coefs[:k] + [c - shift for c in coefs[k:]]
         intercept += shift
-    return LinearFit(names, [float(c) for c in coefs], intercept, model)
+    return LinearFit(names, [float(c) for c in coefs], float(intercept), model)
 
 
 def predict_linear(fit: LinearFit, rows: DataFrame) -> DataFrame:

@@ -1,0 +1,15 @@
+"""Reference SQL for queries whose result SQL can state, one `.sql` file per query beside this module.
+
+Each file is DuckDB SQL over the input tables registered as views under their
+table names; the tests run it and compare with the Spark query.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def sql_by_query() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
