@@ -71,13 +71,16 @@ def normalize_values(df: DataFrame) -> DataFrame:
     )
 
 
-def surrogate_id(kept: DataFrame, order_col: str = V.ORDER_COL, id_col: str = V.ID_COL) -> DataFrame:
+def surrogate_id(
+    kept: DataFrame, order_col: str = V.ORDER_COL, id_col: str = V.ID_COL, materialize: bool = True
+) -> DataFrame:
     """Number kept records densely from 0 in `order_col` order, as the first column.
 
-    `kept` is checkpointed first so the counting pass and the numbering pass read
-    the same materialised rows instead of recomputing the dedupe.
+    Unless the caller already did, `kept` is checkpointed first so the counting
+    pass and the numbering pass read the same materialised rows instead of
+    recomputing the dedupe.
     """
-    stable = kept.checkpoint(eager=True)
+    stable = kept.checkpoint(eager=True) if materialize else kept
     numbered = dense_index(stable, order_col, id_col)
     return numbered.select(id_col, *kept.columns)
 

@@ -38,11 +38,11 @@ def clean_load(stages: VehicleStages, store: TableStore) -> JobResult:
     store.replace("vehicles", stages.vehicles)
     store.replace("equipment", stages.equipment)
     vehicles, equipment = store.read("vehicles"), store.read("equipment")
-    counts = stages.raw.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    raw_rows = stages.raw.count()
     report = {
-        "raw_rows": counts,
-        "duplicates": clean.duplicate_count(stages.raw).first()["n_duplicates"],
-        "zero_weights": clean.sentinel_count(stages.kept).first()["n_zero"],
+        "raw_rows": raw_rows,
+        "duplicates": raw_rows - stages.kept_stored.count(),
+        "zero_weights": clean.sentinel_count(stages.kept_stored).first()["n_zero"],
     }
     return JobResult(vehicles, {"vehicles": vehicles, "equipment": equipment}, report)
 

@@ -57,10 +57,15 @@ class VehicleStages:
         """Distinct raw records, first in file order kept."""
         return clean.dedupe_rows(self.raw)
 
+    @cached_property
+    def kept_stored(self) -> DataFrame:
+        """The kept records, checkpointed once: numbering and reports read it instead of redoing the dedupe."""
+        return self.kept.checkpoint(eager=True)
+
     @cached_property
     def wide(self) -> DataFrame:
         """Kept records, numbered densely in file order, with values normalised."""
-        return clean.surrogate_id(self.kept).transform(clean.normalize_values)
+        return clean.surrogate_id(self.kept_stored, materialize=False).transform(clean.normalize_values)
 
     @cached_property
     def vehicles(self) -> DataFrame:

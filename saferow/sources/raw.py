@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saferow import vehicles as V
-from saferow.functions.text import null_tokens
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,6 +35,7 @@ def scan_raw(
     text_columns: Iterable[str] = (),
     missing_tokens: Sequence[str] = V.MISSING_TOKENS,
     multiline_csv: bool = False,
+    spread_key: str | None = V.ORDER_COL,
 ) -> DataFrame:
     """Scan raw records with declared types and missing-data handling.
 
@@ -44,6 +44,11 @@ def scan_raw(
     with `try_cast`; `text_columns` (the equipment columns) are cast to string.
     Every text column has the missing-data tokens nulled; every double column
     has NaN nulled. Unknown columns pass through in their original position.
+
+    When the files yield fewer read splits than the cluster has cores (a few
+    large unsplittable files), rows are hash-spread on `spread_key` right
+    after the read so the per-value work runs on every core. Large inputs
+    already arrive in many splits and skip this.
     """
     if fmt == "csv":
         df = (
@@ -57,23 +62,39 @@ def scan_raw(
         )
     else:
         df = spark.read.format(fmt).load(path)
+    cores = spark.sparkContext.defaultParallelism
+    if spread_key in df.columns and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores, spread_key)
     types = dict(declared)
     for c in text_columns:
         types.setdefault(c, "string")
-    cols = []
+    tokens = ", ".join(sql_string(t) for t in missing_tokens)
+    exprs = []
     for field in df.schema.fields:
-        name = field.name
-        target = types.get(name)
-        c = F.col(name)
+        name = quote_name(field.name)
+        target = types.get(field.name)
+        value = name
         if target is not None and field.dataType.simpleString() != target:
-            c = c.try_cast(target)
+            value = f"try_cast({name} AS {target})"
         out_type = target or field.dataType.simpleString()
         if out_type == "string":
-            c = null_tokens(c, missing_tokens)
+            value = f"CASE WHEN {value} IN ({tokens}) THEN NULL ELSE {value} END"
         elif out_type in ("double", "float"):
-            c = F.nanvl(c, F.lit(None).cast(out_type))
-        cols.append(c.alias(name))
-    return df.select(*cols)
+            value = f"nanvl({value}, CAST(NULL AS {out_type}))"
+        exprs.append(f"{value} AS {name}")
+    # One batch of SQL expressions: a wide table would otherwise cost thousands of
+    # client round trips just to build the projection.
+    return df.selectExpr(*exprs)
+
+
+def sql_string(text: str) -> str:
+    """A SQL string literal for `text`."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quote_name(name: str) -> str:
+    """A quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 @dataclass(frozen=True)
