@@ -12,6 +12,7 @@ row changes nothing.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,13 @@ from saferow.sources.store import _fs
 EPOCH_PREFIX = "epoch="
 
 
-def _committed_epoch_dirs(spark: SparkSession, labels_dir: str) -> dict[int, str]:
-    fs, base = _fs(spark, labels_dir)
+def _namespace(checkpoint_dir: str) -> str:
+    """Epoch numbers restart with every checkpoint, so each stream writes under its own folder."""
+    return "stream=" + hashlib.sha1(checkpoint_dir.encode()).hexdigest()[:12]
+
+
+def _committed_epoch_dirs(spark: SparkSession, folder: str) -> dict[int, str]:
+    fs, base = _fs(spark, folder)
     if not fs.exists(base):
         return {}
     found: dict[int, str] = {}
@@ -74,10 +80,12 @@ def start_ingest(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
 
+    folder = f"{labels_dir.rstrip('/')}/{_namespace(checkpoint_dir)}"
+
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        if epoch_id in _committed_epoch_dirs(batch.sparkSession, labels_dir):
+        if epoch_id in _committed_epoch_dirs(batch.sparkSession, folder):
             return
-        target = f"{labels_dir.rstrip('/')}/{EPOCH_PREFIX}{epoch_id}.{uuid.uuid4().hex[:8]}"
+        target = f"{folder}/{EPOCH_PREFIX}{epoch_id}.{uuid.uuid4().hex[:8]}"
         _labels_of(batch).write.mode("errorifexists").parquet(target)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
@@ -86,8 +94,10 @@ def start_ingest(
 
 
 def streamed_labels(spark: SparkSession, labels_dir: str) -> DataFrame:
-    """Every label row written by committed micro-batches."""
-    dirs = sorted(_committed_epoch_dirs(spark, labels_dir).values())
+    """Every label row written by committed micro-batches of every stream into `labels_dir`."""
+    fs, base = _fs(spark, labels_dir)
+    streams = [st.getPath().toString() for st in fs.listStatus(base)] if fs.exists(base) else []
+    dirs = sorted(d for s in streams for d in _committed_epoch_dirs(spark, s).values())
     schema = "feature string, raw_value string, level int, confidence string, requested_at timestamp, call_id bigint, index int"
     if not dirs:
         return spark.createDataFrame([], schema)
