@@ -276,7 +276,7 @@ def validation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.source_counts(_stages(spark, data_dir).levels)
+    return labels.source_counts(_stages(spark, data_dir).record_levels)
 
 
 def label_worklist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +285,7 @@ def label_worklist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.label_coverage(_stages(spark, data_dir).levels)
+    return labels.label_coverage(_stages(spark, data_dir).record_levels)
 
 
 def response_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,19 +321,20 @@ def join_score_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score.score_delta(_stages(spark, data_dir).variants)
+    return score.score_delta(_stages(spark, data_dir).record_variants)
 
 
 def trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.trend_by_year(_stages(spark, data_dir).rated)
+    return analysis.trend_by_year(_stages(spark, data_dir).rated_records)
 
 
 def trend_by_year_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.trend_by_year_type(_stages(spark, data_dir).segments)
+    return analysis.trend_by_year_type(clean.filter_rated_segments(_stages(spark, data_dir).records))
 
 
 def sort_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.sort_by_year(analysis.trend_by_year_type(_stages(spark, data_dir).segments))
+    segments = clean.filter_rated_segments(_stages(spark, data_dir).records)
+    return analysis.sort_by_year(analysis.trend_by_year_type(segments))
 
 
 def pooled_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,26 +352,27 @@ def era_correlation_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _stages(spark, data_dir)
-    rated = st.rated.select(V.ID_COL, V.TYPE_COL, V.STARS_COL)
-    return analysis.segment_profile(rated.join(st.scores.select(V.ID_COL, "equipment_score"), V.ID_COL, "left"))
+    rated = st.rated_records.select(V.ORDER_COL, V.TYPE_COL, V.STARS_COL)
+    scores = st.record_scores.select(V.ORDER_COL, "equipment_score")
+    return analysis.segment_profile(rated.join(scores, V.ORDER_COL, "left"))
 
 
 def value_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.value_frequency(_stages(spark, data_dir).equipment)
+    return analysis.value_frequency(_stages(spark, data_dir).record_equipment)
 
 
 def distinct_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _stages(spark, data_dir)
-    return analysis.distinct_per_feature(st.equipment_for(V.DISTINCT_FEATURES), V.DISTINCT_FEATURES)
+    return analysis.distinct_per_feature(st.record_equipment_for(V.DISTINCT_FEATURES), V.DISTINCT_FEATURES)
 
 
 def sort_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _stages(spark, data_dir)
-    return analysis.sort_by_measure(analysis.distinct_per_feature(st.equipment, list(st.catalog.features)))
+    return analysis.sort_by_measure(analysis.distinct_per_feature(st.record_equipment, list(st.catalog.features)))
 
 
 def approx_distinct_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.approx_distinct_per_feature(_stages(spark, data_dir).equipment)
+    return analysis.approx_distinct_per_feature(_stages(spark, data_dir).record_equipment)
 
 
 # ---- modelling -----------------------------------------------------------------------------------

@@ -62,6 +62,17 @@ class VehicleStages:
         """The kept records, checkpointed once: numbering and reports read it instead of redoing the dedupe."""
         return self.kept.checkpoint(eager=True)
 
+    @property
+    def records(self) -> DataFrame:
+        """Kept records for results that never name a vehicle id, keyed by file position.
+
+        The file position is one-to-one with the vehicle id, so counts, distinct
+        values and per-entity aggregates come out the same without the numbering
+        pass. When a job has already checkpointed the kept records they are read
+        from there; otherwise the dedupe runs inside the query's own plan.
+        """
+        return self.__dict__.get("kept_stored", self.kept)
+
     @cached_property
     def wide(self) -> DataFrame:
         """Kept records, numbered densely in file order, with values normalised."""
@@ -83,10 +94,22 @@ class VehicleStages:
     def core_equipment(self) -> DataFrame:
         return self.equipment_for(self.catalog.core)
 
+    def record_equipment_for(self, features, carry: tuple[str, ...] = ()) -> DataFrame:
+        """Equipment rows of the listed features keyed by file position, with `carry` columns alongside."""
+        return clean.equipment_table(self.records, list(features), id_cols=(V.ORDER_COL, *carry))
+
+    @cached_property
+    def record_equipment(self) -> DataFrame:
+        return self.record_equipment_for(self.catalog.features)
+
+    @cached_property
+    def record_core(self) -> DataFrame:
+        return self.record_equipment_for(self.catalog.core)
+
     # ---- labelling ------------------------------------------------------------
     @cached_property
     def pairs(self) -> DataFrame:
-        return labels.distinct_values(self.core_equipment)
+        return labels.distinct_values(self.record_core)
 
     @cached_property
     def residual(self) -> DataFrame:
@@ -100,6 +123,11 @@ class VehicleStages:
     def levels(self) -> DataFrame:
         return labels.resolve_levels(self.core_equipment, self.effective_cache)
 
+    @cached_property
+    def record_levels(self) -> DataFrame:
+        """Core levels keyed by file position: for counts and shares over rows."""
+        return labels.resolve_levels(self.record_core, self.effective_cache, id_cols=(V.ORDER_COL,))
+
     # ---- scores -----------------------------------------------------------------
     @cached_property
     def scores(self) -> DataFrame:
@@ -109,10 +137,24 @@ class VehicleStages:
     def variants(self) -> DataFrame:
         return score.score_variants(self.levels)
 
+    @cached_property
+    def record_variants(self) -> DataFrame:
+        """Both score variants keyed by file position: for statistics over vehicles."""
+        return score.score_variants(self.record_levels, id_col=V.ORDER_COL)
+
+    @cached_property
+    def record_scores(self) -> DataFrame:
+        return score.equipment_score(self.record_levels, id_col=V.ORDER_COL)
+
     @cached_property
     def rated(self) -> DataFrame:
         return self.vehicles.where(F.col(V.STARS_COL).isNotNull())
 
+    @cached_property
+    def rated_records(self) -> DataFrame:
+        """Rated kept records: year, type and rating are not touched by the value fixes."""
+        return self.records.where(F.col(V.STARS_COL).isNotNull())
+
     @cached_property
     def segments(self) -> DataFrame:
         return clean.filter_rated_segments(self.vehicles)
