@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from saferow import vehicles as V
 
 
+# Memory for the split statistics of one group of tree nodes, per task.
+FOREST_NODE_GROUP_MB = 512
+
+
 def observed_types(rows: DataFrame, vtype: str = V.TYPE_COL) -> list[str]:
     """Distinct type values, sorted; the input is already limited to the main types, so this is tiny."""
     return sorted(r[0] for r in rows.select(vtype).distinct().collect())
@@ -93,13 +97,33 @@ def coefficients_frame(spark: SparkSession, fit: LinearFit) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
+def training_layout(train: DataFrame, id_col: str = V.ID_COL) -> DataFrame:
+    """Rows placed by a hash of the id over the session's cores, sorted by id within each partition.
+
+    Small modelling tables come out of adaptive coalescing in very few
+    partitions, which would leave most cores idle while the forest makes its
+    passes. Bootstrap draws are taken per partition in row order, so a fixed
+    placement and order keep a seeded fit repeatable across runs.
+    """
+    parts = max(train.sparkSession.sparkContext.defaultParallelism, 1)
+    return train.repartition(parts, F.col(id_col)).sortWithinPartitions(id_col)
+
+
 def fit_forest(train: DataFrame, names: Sequence[str], trees: int = V.FOREST_TREES, depth: int = V.FOREST_DEPTH, seed: int = V.SPLIT_SEED):
-    """Bootstrap forest, every feature tried at each split, squared-error impurity."""
+    """Bootstrap forest, every feature tried at each split, squared-error impurity.
+
+    Split statistics per tree level take trees x nodes x features x bins
+    doubles, about 275 MB for 200 trees of depth 6 over these features, which
+    does not grow with the rows. A 512 MB node group lets each level be found
+    in one pass over the data; cached node ids spare re-walking every tree per
+    row. Neither setting changes the fitted forest.
+    """
     rf = RandomForestRegressor(
         featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed,
         featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, impurity="variance", maxBins=256,
+        maxMemoryInMB=FOREST_NODE_GROUP_MB, cacheNodeIds=True,
     )
-    return rf.fit(_assembled(train, names))
+    return rf.fit(_assembled(training_layout(train), names))
 
 
 def predict_forest(model, rows: DataFrame, names: Sequence[str]) -> DataFrame:

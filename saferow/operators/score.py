@@ -10,18 +10,23 @@ from pyspark.sql import functions as F
 from saferow import vehicles as V
 
 
-def equipment_score(levels: DataFrame, id_col: str = V.ID_COL) -> DataFrame:
+def equipment_score(levels: DataFrame, id_col: str = V.ID_COL, carry: Sequence[str] = ()) -> DataFrame:
     """Unweighted mean of the resolved levels per entity, and how many were used.
 
     Unresolved and missing features are not zeros: an entity with no resolved
     level gets no row. All rows of one entity come from one melted record and so
     sit in one partition; the partial aggregate reduces them to one row before
-    the shuffle.
+    the shuffle. `carry` columns are constant per entity and come along as
+    `any_value`.
     """
     return (
         levels.where(F.col("level").isNotNull())
         .groupBy(id_col)
-        .agg(F.avg("level").alias("equipment_score"), F.count("level").alias("n_features_scored"))
+        .agg(
+            *[F.any_value(c).alias(c) for c in carry],
+            F.avg("level").alias("equipment_score"),
+            F.count("level").alias("n_features_scored"),
+        )
     )
 
 

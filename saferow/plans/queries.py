@@ -377,14 +377,14 @@ def approx_distinct_per_feature(spark: SparkSession, data_dir: str) -> DataFrame
 
 # ---- modelling -----------------------------------------------------------------------------------
 def _model_rows(spark: SparkSession, data_dir: str):
-    segments = _stages(spark, data_dir).scored_segments
+    segments = _stages(spark, data_dir).scored_segment_rows
     types = ml.observed_types(segments)
     rows = ml.model_features(segments, types).withColumn("is_test", ml.is_test()).checkpoint(eager=True)
     return rows, types
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    segments = _stages(spark, data_dir).scored_segments
+    segments = _stages(spark, data_dir).scored_segment_rows
     return ml.model_features(segments, ml.observed_types(segments))
 
 
@@ -426,9 +426,9 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.star_model_training(spark, _stages(spark, data_dir).scored_segments).metrics
+    return jobs.star_model_training(spark, _stages(spark, data_dir).scored_segment_rows).metrics
 
 
 def star_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _stages(spark, data_dir)
-    return jobs.star_model_training(spark, st.scored_segments, _store(spark, "star_model_training")).metrics
+    return jobs.star_model_training(spark, st.scored_segment_rows, _store(spark, "star_model_training")).metrics

@@ -167,6 +167,20 @@ class VehicleStages:
     def scored_segments(self) -> DataFrame:
         return clean.filter_rated_segments(self.scored_vehicles)
 
+    @cached_property
+    def scored_segment_rows(self) -> DataFrame:
+        """Id, year, type, rating and score of the rated, scored vehicles of the main types.
+
+        The same rows as `scored_segments` restricted to those columns, built
+        without a vehicle-sized join: the segment filter runs before the melt and
+        the per-vehicle columns ride along with each level row.
+        """
+        carry = (V.YEAR_COL, V.TYPE_COL, V.STARS_COL)
+        segments = clean.filter_rated_segments(self.wide)
+        core = clean.equipment_table(segments, self.catalog.core, id_cols=(V.ID_COL, *carry))
+        lv = labels.resolve_levels(core, self.effective_cache, id_cols=(V.ID_COL,), carry=carry)
+        return score.equipment_score(lv, carry=carry)
+
     @cached_property
     def paired_variants(self) -> DataFrame:
         """Rated vehicles with both score variants, computed in one pass over the kept records.

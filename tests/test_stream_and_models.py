@@ -35,7 +35,7 @@ def test_stream_in_late_chunks_with_restart_equals_batch_append(spark, small_dir
 
 @pytest.fixture(scope="module")
 def model_run(spark, small_dir):
-    return jobs.star_model_training(spark, VehicleStages(spark, small_dir).scored_segments)
+    return jobs.star_model_training(spark, VehicleStages(spark, small_dir).scored_segment_rows)
 
 
 def test_linear_is_minimum_norm_least_squares(model_run):
@@ -77,3 +77,23 @@ def test_split_depends_only_on_id(spark, small_dir):
     assert 0.1 < share < 0.3
     import hashlib
     assert all(v == (hashlib.md5(f"42:{k}".encode()).hexdigest() < "33333333") for k, v in a.items())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_model_rows_without_join_equal_joined_scores(spark, data_root, folder):
+    st = VehicleStages(spark, f"{data_root}/{folder}")
+    cols = ["vehicle_id", "MODEL_YR", "VEHICLE_TYPE", "OVERALL_STARS", "equipment_score", "n_features_scored"]
+    joined, carried = st.scored_segments.select(*cols), st.scored_segment_rows.select(*cols)
+    assert joined.count() == carried.count()
+    assert joined.exceptAll(carried).count() == 0 and carried.exceptAll(joined).count() == 0
+
+
+def test_forest_layout_keeps_fit_repeatable(spark, small_dir):
+    rows, types = q._model_rows(spark, small_dir)
+    from saferow.operators import ml
+
+    names = ml.feature_names(types)
+    train = rows.where(~F.col("is_test"))
+    first = ml.fit_forest(train, names, trees=20)
+    again = ml.fit_forest(train.repartition(3), names, trees=20)
+    assert list(first.featureImportances.toArray()) == list(again.featureImportances.toArray())
