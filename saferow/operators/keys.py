@@ -17,8 +17,10 @@ from saferow.session import shuffle_partitions
 
 # Rows per numbering bucket; each bucket is sorted by one task.
 ROWS_PER_BUCKET = 2_000_000
-# Largest lookup side that is broadcast; larger sides take a salted shuffle join.
+# Largest lookup side that is broadcast, in rows and in bytes of its values;
+# larger sides take a salted shuffle join.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 # Copies of the lookup side in a salted join, i.e. ways a hot key is split.
 SALT_WAYS = 32
 
@@ -79,20 +81,37 @@ def lookup_join(
     how: str = "left",
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
     salt_ways: int = SALT_WAYS,
+    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Join a large table to a lookup table that holds each key at most once.
 
-    The lookup side is broadcast only after counting it against
-    `max_broadcast_rows`. Beyond that the join shuffles, with the large side
-    salted by a hash of its own row and the lookup side copied `salt_ways`
-    times, so a hot key (say a third of all rows) is spread over that many
-    tasks instead of one. Row order and row content never affect the result.
+    The lookup side is broadcast only after measuring it: one job over at most
+    `max_broadcast_rows + 1` of its rows counts them and sums the bytes of their
+    values, and both must be within bounds. Beyond that the join shuffles, with
+    the large side salted by a hash of its own row and the lookup side copied
+    `salt_ways` times, so a hot key (say a third of all rows) is spread over
+    that many tasks instead of one. Row order and row content never affect the
+    result.
     """
     keys = list(keys)
-    n_small = small.limit(max_broadcast_rows + 1).count()
-    if n_small <= max_broadcast_rows:
+    if _fits_broadcast(small, max_broadcast_rows, max_broadcast_bytes):
         return big.join(F.broadcast(small), keys, how)
     salt: Column = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_ways)).cast("int")
     salted_big = big.withColumn("_salt", salt)
     copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_ways - 1))))
     return salted_big.join(copies, keys + ["_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(small: DataFrame, max_rows: int, max_bytes: int) -> bool:
+    """True when `small` has at most `max_rows` rows whose values take at most `max_bytes`."""
+    width = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+        if f.dataType.simpleString() in ("string", "binary")
+        else F.lit(8)
+        for f in small.schema.fields
+    ]
+    row_bytes = sum(width[1:], width[0]) + F.lit(16) if width else F.lit(16)
+    probe = small.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("b")
+    ).first()
+    return int(probe["n"]) <= max_rows and int(probe["b"]) <= max_bytes

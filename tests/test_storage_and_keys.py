@@ -52,3 +52,14 @@ def test_lookup_join_salted_path_matches_broadcast(spark):
     a = lookup_join(big, small, ["key"], "left").orderBy("id").collect()
     b = lookup_join(big, small, ["key"], "left", max_broadcast_rows=0, salt_ways=4).orderBy("id").collect()
     assert a == b and len(a) == 5000
+
+
+def test_lookup_join_byte_bound_takes_salted_path(spark):
+    big = spark.createDataFrame([(i, f"k{i % 5}") for i in range(200)], "id long, key string")
+    # A few long lookup texts: small in rows, large in bytes.
+    small = spark.createDataFrame([(f"k{i}", "x" * 5000) for i in range(5)], "key string, note string")
+    a = lookup_join(big, small, ["key"], "left").orderBy("id").collect()
+    b = lookup_join(big, small, ["key"], "left", max_broadcast_bytes=1000, salt_ways=3).orderBy("id").collect()
+    assert a == b and len(b) == 200
+    plan = lookup_join(big, small, ["key"], "left", max_broadcast_bytes=1000)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan
