@@ -139,14 +139,29 @@ def label_coverage(levels: DataFrame) -> DataFrame:
     )
 
 
-def label_worklist_counts(pairs: DataFrame, residual: DataFrame, uncached: DataFrame, effective: DataFrame) -> DataFrame:
-    """Sizes of the labelling problem as one row; each count is a small aggregate."""
-    parts = [
-        pairs.agg(F.lit("n_distinct").alias("k"), F.count(F.lit(1)).alias("v")),
-        residual.agg(F.lit("n_unresolved").alias("k"), F.count_if(~F.col("resolved")).cast("bigint").alias("v")),
-        uncached.agg(F.lit("n_uncached").alias("k"), F.count(F.lit(1)).alias("v")),
-        effective.agg(F.lit("n_cached").alias("k"), F.count(F.lit(1)).alias("v")),
-    ]
-    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+def label_worklist_counts(residual: DataFrame, effective: DataFrame) -> DataFrame:
+    """Sizes of the labelling problem as one row: distinct, unresolved, uncached and cached pairs.
+
+    One pass over the distinct pairs: each is flagged against the cache keys
+    with a measured lookup join and all three pair counts come from one
+    aggregate, so the raw records are read once. The effective cache holds each
+    key once, so the flag never multiplies a pair.
+    """
+    cached_keys = effective.select(*KEY).withColumn("_cached", F.lit(True))
+    flagged = lookup_join(residual.select(*KEY, "resolved"), cached_keys, KEY, "left")
+    unresolved = ~F.col("resolved")
+    pair_counts = flagged.agg(
+        F.count(F.lit(1)).alias("n_distinct"),
+        F.count_if(unresolved).cast("bigint").alias("n_unresolved"),
+        F.count_if(unresolved & F.col("_cached").isNull()).cast("bigint").alias("n_uncached"),
+    ).select(
+        F.inline(
+            F.array(
+                *[F.struct(F.lit(n).alias("k"), F.col(n).alias("v")) for n in ("n_distinct", "n_unresolved", "n_uncached")]
+            )
+        )
+    )
+    cache_count = effective.agg(F.lit("n_cached").alias("k"), F.count(F.lit(1)).alias("v"))
+    stacked = pair_counts.unionByName(cache_count)
     names = ["n_distinct", "n_unresolved", "n_uncached", "n_cached"]
     return stacked.agg(*[F.max(F.when(F.col("k") == F.lit(n), F.col("v"))).cast("bigint").alias(n) for n in names])

@@ -281,7 +281,7 @@ def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_worklist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _stages(spark, data_dir)
-    return labels.label_worklist_counts(st.pairs, st.residual, st.uncached, st.effective_cache)
+    return labels.label_worklist_counts(st.residual, st.effective_cache)
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
