@@ -351,10 +351,7 @@ def era_correlation_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = _stages(spark, data_dir)
-    rated = st.rated_records.select(V.ORDER_COL, V.TYPE_COL, V.STARS_COL)
-    scores = st.record_scores.select(V.ORDER_COL, "equipment_score")
-    return analysis.segment_profile(rated.join(scores, V.ORDER_COL, "left"))
+    return analysis.segment_profile(_stages(spark, data_dir).rated_record_scores)
 
 
 def value_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saferow import vehicles as V
+from saferow.functions import text
 from saferow.operators import analysis, clean, labels, score
 from saferow.sources import label_cache
 from saferow.sources.raw import FeatureCatalog, read_catalog, scan_raw, table_path
@@ -150,6 +151,27 @@ class VehicleStages:
     def rated(self) -> DataFrame:
         return self.vehicles.where(F.col(V.STARS_COL).isNotNull())
 
+    @cached_property
+    def rated_record_scores(self) -> DataFrame:
+        """Every rated kept record with type, rating and equipment score (null when nothing resolves).
+
+        One pass, no join: the melt emits one extra marker row per record (null
+        feature and text), so a record whose core features are all blank still
+        reaches the per-record aggregate, where the mean ignores the marker's
+        null level.
+        """
+        carry = (V.TYPE_COL, V.STARS_COL)
+        rated = self.rated_records
+        present = [f for f in self.catalog.core if f in set(rated.columns)]
+        marker = F.struct(F.lit(None).cast("string").alias("feature"), F.lit(None).cast("string").alias("raw_value"))
+        items = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("raw_value")) for f in present]
+        long = rated.select(V.ORDER_COL, *carry, F.inline(F.array(marker, *items)))
+        rows = long.where(F.col("feature").isNull() | (text.strip("raw_value") != F.lit("")))
+        lv = labels.resolve_levels(rows, self.effective_cache, id_cols=(V.ORDER_COL,), carry=carry)
+        return lv.groupBy(V.ORDER_COL).agg(
+            *[F.any_value(c).alias(c) for c in carry], F.avg("level").alias("equipment_score")
+        )
+
     @cached_property
     def rated_records(self) -> DataFrame:
         """Rated kept records: year, type and rating are not touched by the value fixes."""
