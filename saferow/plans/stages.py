@@ -143,10 +143,6 @@ class VehicleStages:
         """Both score variants keyed by file position: for statistics over vehicles."""
         return score.score_variants(self.record_levels, id_col=V.ORDER_COL)
 
-    @cached_property
-    def record_scores(self) -> DataFrame:
-        return score.equipment_score(self.record_levels, id_col=V.ORDER_COL)
-
     @cached_property
     def rated(self) -> DataFrame:
         return self.vehicles.where(F.col(V.STARS_COL).isNotNull())
