@@ -24,8 +24,10 @@ SHARDS = 24
 
 def passing_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that keep the quality rules."""
-    prefix = free_name(docs, "quality_")
-    return quality_rules.judge(docs, prefix=prefix).where(f"{prefix}kept").select(docs.columns)
+    row = free_name(docs, "row_key")
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text", "lang"))
+    passed = quality_rules.judge(keyed, [row]).where("kept").select(row).distinct()
+    return lookup_join(keyed, passed, [row], "left_semi").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

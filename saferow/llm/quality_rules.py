@@ -12,12 +12,13 @@ the text and language are passed through; repeated rows are judged alike.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saferow.llm.columns import BLANKS, let, words
+from saferow.llm.columns import BLANKS, let, saved, words
 
 # Very common words by language.
 COMMON_WORDS = {
@@ -45,8 +46,8 @@ class Limits:
     min_words: int = 10  # fewer words fail
     max_repeat_percent: int = 20  # a larger share of words in repeated five-word windows fails
     # Largest distances to the nearest reference. A histogram of n items strays by chance, so 1/sqrt(n) is allowed on top.
-    characters: float = 0.17
-    common_words: float = 0.20
+    characters: float = 0.18
+    common_words: float = 0.18
     min_characters: int = 80  # shorter texts are not compared by characters
     min_common_words: int = 60  # texts with fewer words are not compared by common words
     languages: dict[str, list[str]] = field(default_factory=lambda: COMMON_WORDS)
@@ -68,12 +69,10 @@ def character_counts(text: Column) -> Column:
 
 def common_word_counts(of: Column, vocabulary: list[str]) -> Column:
     """How often each word of the vocabulary occurs in an array of words, with all other words last."""
-    bare = F.transform(of, lambda w: F.lower(F.btrim(w, F.lit(".,;:!?'\"()"))))
     return let(
-        F.filter(bare, lambda w: w.isin(vocabulary)),
-        lambda hits: F.concat(
-            F.transform(F.array(*map(F.lit, vocabulary)), lambda v: F.size(F.filter(hits, lambda w: w == v))),
-            F.array(F.size(of) - F.size(hits)),
+        F.filter(of, lambda w: w.isin(vocabulary)),
+        lambda hits: F.array(
+            *[F.size(hits) - F.size(F.array_remove(hits, word)) for word in vocabulary], F.size(of) - F.size(hits)
         ),
     )
 
@@ -132,76 +131,58 @@ def measures(text: Column) -> dict[str, Column]:
     }
 
 
-@dataclass(frozen=True)
-class References:
-    """Average histograms by language, and the words that the second kind counts."""
-
-    vocabulary: list[str]
-    characters: list[list[float]]
-    common_words: list[list[float]]
-
-
-def language_references(
-    docs: DataFrame, text: str = "text", lang: str = "lang", limits: Limits = Limits()
-) -> References:
-    """References measured on all texts of the known languages that the length guards let through.
-
-    One row for each language reaches the driver. Each document counts once, so
-    a few very long texts can't bend a reference.
-    """
-    vocabulary = sorted({w for ws in limits.languages.values() for w in ws})
-    listed = docs.where(F.col(lang).isin(list(limits.languages))).select(
-        F.col(lang).alias("lang"), character_counts(F.col(text)).alias("c"), words(F.col(text)).alias("w")
-    )
-    long_enough = listed.where(
-        (F.size("w") >= limits.min_common_words)
-        & (F.aggregate("c", F.lit(0), lambda a, x: a + x) >= limits.min_characters)
-    )
-    found = long_enough.select(
-        "lang", shares(F.col("c")).alias("c"), shares(common_word_counts(F.col("w"), vocabulary)).alias("v")
-    )
-    means = lambda name, n: F.array(*[F.avg(F.col(name)[k]) for k in range(n)]).alias(name)
-    rows = found.groupBy("lang").agg(means("c", len(CHARACTER_CLASSES) + 1), means("v", len(vocabulary) + 1))
-    kept = sorted(rows.collect())
-    return References(vocabulary, [list(r["c"]) for r in kept], [list(r["v"]) for r in kept])
+def _nearest(p: Column, lang_means: list[list[float]]) -> Column:
+    """Distance of a histogram of counts to the nearest reference; null without references or counts."""
+    if not lang_means:
+        return F.lit(None).cast("double")
+    return let(shares(p), lambda x: F.array_min(F.array(*[distance(x, q) for q in lang_means])))
 
 
 def judge(
-    docs: DataFrame, text: str = "text", lang: str = "lang", limits: Limits = Limits(), prefix: str = ""
+    docs: DataFrame, keep: Sequence[str], text: str = "text", lang: str = "lang", limits: Limits = Limits()
 ) -> DataFrame:
-    """Add n_words, n_repeat_words, character_distance, word_distance, base_failed and kept.
+    """The columns of `keep` with n_words, the counts of `measures`, both distances, base_failed and kept.
 
-    `prefix` goes before the new names; columns that have such a name are replaced.
-    A text without a comparable reference (an empty corpus, or a guarded
-    length) is judged by the base rule alone.
+    Texts are read once: what is measured on them is stored, gives the
+    references (one row for each language reaches the driver) and is then
+    compared with them. Each document counts once for its language, so a few
+    very long texts can't bend a reference. A text without a comparable
+    reference (an empty corpus, or a guarded length) is judged by the base rule.
     """
-    refs = language_references(docs, text, lang, limits)
+    vocabulary = sorted({w for ws in limits.languages.values() for w in ws})
     source = F.col(text)
-    nearest = lambda p, known: (
-        F.array_min(F.array(*[distance(p, q) for q in known])) if known else F.lit(None).cast("double")
-    )
-    verdict = let(
+    of_words = let(
         words(source),
         lambda w: F.struct(
             F.size(w).cast("bigint").alias("n_words"),
             repeated_window_words(w).cast("bigint").alias("n_repeat_words"),
-            F.when(
-                F.size(w) >= limits.min_common_words,
-                let(shares(common_word_counts(w, refs.vocabulary)), lambda p: nearest(p, refs.common_words)),
-            ).alias("word_distance"),
+            common_word_counts(w, vocabulary).alias("common"),
         ),
     )
-    characters = F.when(
-        F.length(source) >= limits.min_characters,
-        let(shares(character_counts(source)), lambda p: nearest(p, refs.characters)),
+    kept = [F.col(c) for c in keep]
+    measured = saved(
+        docs.select(
+            *kept, F.col(lang).alias("_lang"), of_words.alias("_words"), character_counts(source).alias("_characters"),
+            *[count.alias(name) for name, count in measures(source).items()],
+        ).select("*", "_words.*").drop("_words")
     )
-    names = ["n_words", "n_repeat_words", "word_distance"]
-    judged = docs.withColumn(f"{prefix}verdict", verdict).withColumn(f"{prefix}character_distance", characters)
-    judged = judged.withColumns({f"{prefix}{n}": F.col(f"{prefix}verdict")[n] for n in names}).drop(f"{prefix}verdict")
-    n, repeats = F.col(f"{prefix}n_words"), F.col(f"{prefix}n_repeat_words")
-    failed = (n < limits.min_words) | (100 * repeats > limits.max_repeat_percent * n)
+    total = F.aggregate("_characters", F.lit(0), lambda a, x: a + x)
+    comparable = {"_characters": total >= limits.min_characters, "common": F.col("n_words") >= limits.min_common_words}
+    known = measured.where(F.col("_lang").isin(list(limits.languages)))
+    for enough in comparable.values():
+        known = known.where(enough)
+    size = {"_characters": len(CHARACTER_CLASSES) + 1, "common": len(vocabulary) + 1}
+    histograms = known.select("_lang", *[shares(F.col(c)).alias(c) for c in size])
+    means = [F.array(*[F.avg(F.col(c)[k]) for k in range(n)]).alias(c) for c, n in size.items()]
+    references = histograms.groupBy("_lang").agg(*means).orderBy("_lang").collect()
+
+    away = {c: F.when(comparable[c], _nearest(F.col(c), [list(r[c]) for r in references])) for c in size}
     by_chance = lambda length: 1 / F.sqrt(F.greatest(length, F.lit(1)))
+    compared = measured.withColumns({"character_distance": away["_characters"], "word_distance": away["common"]})
     strange = (
-        F.coalesce(F.col(f"{prefix}character_distance"), F.lit(0.0)) > limits.characters + by_chance(F.coalesce(F.length(source), F.lit(0)))
-    ) | (F.coalesce(F.col(f"{prefix}word_distance"), F.lit(0.0)) > limits.common_words + by_chance(n))
-    return judged.withColumn(f"{prefix}base_failed", failed).withColumn(f"{prefix}kept", ~failed & ~strange)
+        F.coalesce("character_distance", F.lit(0.0)) > limits.characters + by_chance(total)
+    ) | (F.coalesce("word_distance", F.lit(0.0)) > limits.common_words + by_chance(F.col("n_words")))
+    failed = (F.col("n_words") < limits.min_words) | (
+        100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
+    )
+    return compared.withColumns({"base_failed": failed, "kept": ~failed & ~strange}).drop("_lang", "_characters", "common")

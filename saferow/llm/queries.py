@@ -11,9 +11,7 @@ from saferow.llm.columns import documents, saved, word_count
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Plain counts of each document and whether it passes the quality rules."""
-    docs = documents(spark, folder)
-    counted = quality_rules.judge(docs).withColumns(quality_rules.measures(F.col("text")))
-    return counted.select(
+    return quality_rules.judge(documents(spark, folder), ["doc_id"]).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "character_distance", "word_distance",
     )
