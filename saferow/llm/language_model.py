@@ -9,8 +9,8 @@ ruled out excluded. What no context knows is spread evenly.
 
 A context reaches back up to `ORDER` bytes, to the blank before the word at
 most. A word's code length is then the same wherever it stands, so the trie is
-grown from the table of distinct words with their counts, and each task codes a
-distinct word once. A context is kept when at least one in `CONTEXT_SHARE` of
+grown from the table of distinct words with their counts, and each distinct word
+of the corpus is coded once. A context is kept when at least one in `CONTEXT_SHARE` of
 all training bytes follows it, which bounds the trie at every size of corpus.
 
 Texts come in several languages, so each language (any grouping of the training
@@ -18,9 +18,9 @@ texts) with a fair share of all words has a trie of its own, and the rest share
 one. A text's probability is the mean over the tries, weighted by their shares
 of the training words; the grouping of the scored text is not looked at.
 
-Beside the model stands a plain estimate from word counts. Counts of frequent
-words (at least one in `WORD_SHARE` of all, so a bounded number) go to every
-task; all other words are joined to the table of counts.
+Beside the model stands a plain estimate from word counts. Codes and counts of
+frequent words (at least one in `WORD_SHARE` of all, so a bounded number) go to
+every task; all other words are joined to the table of words.
 
 Texts are read as words in lower case (A-Z), each closed by a blank, and one end.
 Null and blank texts are an end alone. Repeated rows are scored each.
@@ -41,10 +41,10 @@ from pyspark.sql import functions as F
 from saferow.llm.columns import saved
 from saferow.llm.wordarrays import lists, pieces
 
-ORDER = 7
-CONTEXT_SHARE = 1 << 19
+ORDER = 6
+CONTEXT_SHARE = 1 << 18
 GROUP_SHARE = 1 << 5  # a group with at least one in so many training words has its own trie
-WORD_SHARE = 1 << 22
+WORD_SHARE = 1 << 21
 WORDS_AT_ONCE = 400_000
 END = b"\n"  # no word holds a line feed
 
@@ -107,30 +107,37 @@ class Trie:
         there = _find(self.entry, self.parent[at[below]] * 256 + self.entry[below] % 256)
         self.excluded = np.bincount(at[below], self.count[there], len(self.context))
 
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word."""
-        word, symbol, context = coded(words)
-        result = np.zeros(len(words))
-        before = np.full(len(word), -1)  # the longer context that was escaped from
-        while len(word):
+    def log10(self, symbol: np.ndarray, context: np.ndarray) -> np.ndarray:
+        """Log10 probability of each symbol in its context."""
+        result, at_once = np.zeros(len(symbol)), np.arange(len(symbol))
+        before = np.full(len(symbol), -1)  # the longer context that was escaped from
+        while len(at_once):
             at = _find(self.context, context)
             known, ruled = at >= 0, before >= 0
             total = np.where(known, self.total[at], 0) - np.where(ruled, self.excluded[before], 0) * known
             fresh = np.where(known, self.distinct[at], 0) - np.where(ruled, self.distinct[before], 0) * known
             entry = np.where(known, _find(self.entry, at * 256 + symbol), -1)
             hit = entry >= 0
-            share = np.where(hit, 2 * self.count[entry] - 1 if len(self.count) else 0, fresh)
-            chance = np.where(known & (share > 0), share / np.maximum(2 * total, 1), 1.0)
-            result += np.bincount(word, np.log10(chance), len(words))
+            share = np.where(hit, 2 * self.count[entry] - 1, fresh)
+            result[at_once] += np.log10(np.where(known & (share > 0), share / np.maximum(2 * total, 1), 1.0))
             before = np.where(known, at, before)
             last = ~hit & (context == 0)
-            left = 256 - np.where(before[last] >= 0, self.distinct[before[last]] if len(self.distinct) else 0, 0)
-            result -= np.bincount(word[last], np.log10(left), len(words))
+            result[at_once[last]] -= np.log10(256 - np.where(before[last] >= 0, self.distinct[before[last]], 0))
             on = ~hit & ~last
-            word, symbol, before, context = word[on], symbol[on], before[on], shorter(context[on])
+            at_once, symbol, before, context = at_once[on], symbol[on], before[on], shorter(context[on])
         return result
 
 
+def word_codes(tries: list[Trie], words: list[bytes]) -> np.ndarray:
+    """Log10 probability of each word (row) by each trie; equal symbols in equal contexts are looked up once."""
+    word, symbol, context = coded(words)
+    # The six bytes of a context leave one free below its length.
+    pairs, which = np.unique(context | (symbol.astype(np.uint64) << np.uint64(48)), return_inverse=True)
+    symbol, context = (pairs >> np.uint64(48) & np.uint64(255)).astype(np.int64), pairs & ~np.uint64(255 << 48)
+    costs = [trie.log10(symbol, context) if len(trie.context) else np.full(len(pairs), -np.log10(256)) for trie in tries]
+    return np.column_stack([np.bincount(word, cost[which], len(words)) for cost in costs])
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(family, word, n) of the words of a task; null is the family of texts that don't train."""
 
@@ -149,9 +156,21 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from table(counts)
 
 
+def _joined(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches, of about `rows` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(x.num_rows for x in held) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(family, context, byte, n) of the words of a table, for contexts of every length."""
-    for batch in batches:
+    for batch in _joined(batches, WORDS_AT_ONCE):
         word, symbol, context = coded(batch.column(1).to_pylist())
         n, family = np.asarray(batch.column(2))[word], np.asarray(batch.column(0))[word]
         while len(context):
@@ -195,51 +214,39 @@ def train(words: DataFrame) -> list[tuple[float, Trie]]:
     return found or [(1.0, Trie(*(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64))))]
 
 
-class _Costs:
-    """What is known of each word, coded once: a row of log10 probabilities by trie, the plain estimate's part, and 1 if that is missing."""
-
-    def __init__(self, tries: list[Trie], frequent: dict[bytes, float]) -> None:
-        self.tries, self.frequent = tries, frequent
-        self.clear()
+def _code_words(sent):
+    """Tasks that add each word's log10 probability by each trie."""
 
-    def clear(self) -> None:
-        self.row: dict[bytes, int] = {}
-        self.table = np.zeros((0, len(self.tries) + 2))
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tries = [Trie(*x) for x in sent.value]
+        for batch in _joined(batches, WORDS_AT_ONCE):
+            words = batch.column(0).to_pylist()
+            listed = lists(word_codes(tries, words).ravel(), np.full(len(words), len(tries)), pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, listed], names=["word", "trained", "n", "codes"])
 
-    def rows(self, words: list[bytes]) -> np.ndarray:
-        distinct = set(words)
-        if len(self.row) + len(distinct) > WORDS_AT_ONCE:
-            self.clear()
-        new = list(distinct.difference(self.row))
-        if new:
-            self.row.update(zip(new, range(len(self.row), len(self.row) + len(new))))
-            plain = np.array([self.frequent.get(w, np.nan) for w in new])
-            codes = [trie.log10(new) for trie in self.tries]
-            self.table = np.vstack((self.table, np.column_stack([*codes, np.nan_to_num(plain), np.isnan(plain)])))
-        return self.table[np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))]
+    return scan
 
 
-def _coder(sent):
-    """Tasks that give each text its number of tokens, code length, and sums and leftovers for the plain estimate."""
+def _add_up(sent):
+    """Tasks that give each text its tokens, the sums over its frequent words, and its other words."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shares, tries, frequent, logs = sent.value
-        costs = _Costs([Trie(*x) for x in tries], dict(zip(frequent, logs.tolist())))
+        frequent, table = sent.value
+        place = dict(zip(frequent, range(1, len(frequent) + 1)))
+        place_of = lambda w: place.get(w, 0)
+        table = np.vstack((np.zeros(table.shape[1]), table))  # the first row is for words that aren't listed
         for piece in pieces(batches, "text"):
             texts = [tokens(x) for x in piece.column(1).cast(pa.binary()).to_pylist()]
             n = np.array([len(x) for x in texts])
             words = list(chain.from_iterable(texts))
-            rows = costs.rows(words)
-            sums = np.add.reduceat(rows, np.cumsum(n) - n, axis=0)
-            by_trie = sums[:, :-2] + np.log10(shares)
-            best = by_trie.max(axis=1)
-            score = best + np.log10((10 ** (by_trie - best[:, None])).sum(axis=1))
-            missing = [words[k] for k in np.flatnonzero(rows[:, -1])]
-            n_rare = sums[:, -1].astype(np.int64)
-            columns = [piece.column(0), piece.column(2), n, n - n_rare, sums[:, -2], score, lists(missing, n_rare, pa.binary())]
+            at, first = np.fromiter(map(place_of, words), np.int64, len(words)), np.cumsum(n) - n
+            sums = np.add.reduceat(table[at], first, axis=0)
+            rest = np.flatnonzero(at == 0)
+            n_rest = np.add.reduceat(at == 0, first, dtype=np.int64)
+            listed = lists(sums.ravel(), np.full(len(n), table.shape[1]), pa.float64())
+            others = lists([words[k] for k in rest], n_rest, pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [x if isinstance(x, pa.Array) else pa.array(x) for x in columns],
-                names=["doc_id", "train", "n_tokens", "n_common", "common", "score", "rare"],
+                [piece.column(0), piece.column(2), pa.array(n), listed, others], names=["doc_id", "train", "n_tokens", "sums", "others"]
             )
 
     return scan
@@ -263,34 +270,31 @@ def score(docs: DataFrame, train_on: Column, doc_id: str = "doc_id", text: str =
     sums = words.agg(F.sum("trained"), F.count_if(F.col("trained") > 0), F.sum("n")).first()
     trained, distinct, total = (int(x or 0) for x in sums)
     model = train(counted.where("family is not null"))
-
-    # A frequent word must be known, so that what is left of a text's tokens after the join is what is unknown.
-    often = (F.col("n") >= total / WORD_SHARE) & (F.col("trained") > 0)
-    frequent = words.where(often).select("word", "trained").toArrow()
-    logs = np.log10(np.asarray(frequent.column("trained")) + 0.5)
-    sent = docs.sparkSession.sparkContext.broadcast(
-        (
-            np.array([share for share, _ in model]),
-            [(trie.context, trie.entry, trie.count) for _, trie in model],
-            frequent.column("word").to_pylist(),
-            logs,
-        )
-    )
+    spark, shares = docs.sparkSession, [share for share, _ in model]
+    tries = spark.sparkContext.broadcast([(trie.context, trie.entry, trie.count) for _, trie in model])
+    codes = words.mapInArrow(_code_words(tries), "word binary, trained bigint, n bigint, codes array<double>")
+    # What a word adds to a text: 1 if it is known, its part of the plain estimate, and its code by each trie.
+    parts = F.concat(F.array((F.col("trained") > 0).cast("double"), F.log10(F.col("trained") + 0.5)), "codes").alias("parts")
+    listed = saved(codes.select("word", (F.col("n") >= total / WORD_SHARE).alias("frequent"), parts))
+
+    frequent = listed.where("frequent").select("word", "parts").toArrow().combine_chunks()
+    width = 2 + len(shares)
+    table = np.asarray(frequent["parts"].combine_chunks().flatten()).reshape(-1, width)
+    sent = spark.sparkContext.broadcast((frequent["word"].to_pylist(), table))
     kind = columns.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, train boolean, n_tokens bigint, n_common bigint, common double, score double, rare array<binary>"
-    texts = saved(columns.mapInArrow(_coder(sent), schema)).withColumn("row", F.monotonically_increasing_id())
-
-    rare = texts.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
-    found = (
-        rare.join(words.where("trained > 0").where(~often), "word")
-        .groupBy("row")
-        .agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("trained") + 0.5)).alias("rare_sum"))
-    )
-    n_known = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
-    unknown = (F.col("n_tokens") - n_known) * float(np.log10(0.5))
+    schema = f"doc_id {kind}, train boolean, n_tokens bigint, sums array<double>, others array<binary>"
+    texts = saved(columns.mapInArrow(_add_up(sent), schema)).withColumn("row", F.monotonically_increasing_id())
+
+    rare = texts.select("row", F.explode("others").alias("word")).join(listed.where("not frequent"), "word")
+    added = rare.groupBy("row").agg(F.array(*[F.sum(F.col("parts")[k]) for k in range(width)]).alias("added"))
+    whole = texts.drop("others").join(added, "row", "left")
+    part = [F.col("sums")[k] + F.coalesce(F.col("added")[k], F.lit(0.0)) for k in range(width)]
     spread = float(np.log10(trained + 0.5 * (distinct + 1)))
-    base = F.col("common") + F.coalesce("rare_sum", F.lit(0.0)) + unknown - F.col("n_tokens") * spread
-    return texts.drop("rare").join(found, "row", "left").select(
-        "doc_id", "train", "n_tokens", n_known.alias("n_known"), F.lit(trained).cast("bigint").alias("train_tokens"),
-        base.alias("base_score"), "score",
+    by_trie = F.array(*[part[2 + k] + float(np.log10(share)) for k, share in enumerate(shares)])
+    best = F.array_max("by_trie")
+    mean = best + F.log10(F.aggregate(F.transform("by_trie", lambda x: F.pow(F.lit(10.0), x - best)), F.lit(0.0), lambda a, x: a + x))
+    return whole.withColumn("by_trie", by_trie).select(
+        "doc_id", "train", "n_tokens", F.round(part[0]).cast("bigint").alias("n_known"),
+        F.lit(trained).cast("bigint").alias("train_tokens"),
+        (part[1] - F.col("n_tokens") * spread).alias("base_score"), mean.alias("score"),
     )
