@@ -5,10 +5,11 @@ sets count as one. Two sets whose Jaccard similarity reaches the threshold t
 must share a token among their first n - ceil(t * n) + 1 tokens in any common
 order (their prefixes), so only sets that meet in a prefix are compared:
 
-1. Sets that share one of their few smallest hashes are compared with one of
-   them, which joins nearly all groups of near copies at little cost.
+1. Sets that share several of their few smallest hashes with another are compared
+   with it, which joins nearly all groups of near copies at little cost.
 2. All prefixes are taken in an order that puts tokens of many documents last.
-   Sets of one size with identical prefixes form a group. Groups that meet are
+   Documents are counted by a fixed number of counters that tokens share, which is
+   exact enough for an order and keeps it small at every size. Sets of one size with identical prefixes form a group. Groups that meet are
    filtered by size and by how much of their prefixes they share, then expanded,
    and members that aren't yet in one component are compared.
 
@@ -21,6 +22,7 @@ component.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,16 +36,19 @@ from saferow.llm.wordarrays import find_words, lists, mixed, pieces, window_hash
 from saferow.operators.keys import lookup_join
 
 SHINGLE = 5
-SKETCH = 6  # smallest hashes that the first step looks at
-TOKEN_BITS = 47  # tokens leave room for the number of a text in its batch
-COMMON_BITS = 20  # at most 2^20 tokens are ordered by their documents
-COMMON_LEAST = 16
+SKETCH = 8  # smallest hashes that the first step looks at
+HUBS = 3  # sets of a group that all its others are compared with there
+SKETCH_SHARED = 3  # how many of them a set must share with another to be compared with it there
+TOKEN_BITS = 49  # tokens leave room for the number of a text in its batch
+COUNTER_BITS = 22  # tokens are counted in 2^22 counters, by their first bits
+CHUNK_BITS = 16  # counters in one row, while they are summed
 
 
-def token_sets(texts: pa.Array, common: np.ndarray | None = None, rank: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def token_sets(texts: pa.Array, rank: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct tokens of each text, one after the other, and how many each has.
 
-    Tokens listed in `common` are replaced by 2^TOKEN_BITS and their rank, so they sort last.
+    With `rank` (one byte for each counter) tokens are led by the rank of their
+    counter in place of their last bits, so they sort by it.
     """
     words = find_words(texts, lower=True)
     start, hashes = words.windows(SHINGLE)
@@ -52,13 +57,13 @@ def token_sets(texts: pa.Array, common: np.ndarray | None = None, rank: np.ndarr
         owner = np.append(owner, k)
         hashes = np.append(hashes, window_hashes(words.hash[words.first[k] : words.first[k + 1]], int(n[k])))
     tokens = hashes >> np.uint64(64 - TOKEN_BITS)
-    if common is not None and len(common):
-        at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-        tokens = np.where(common[at] == tokens, np.uint64(1 << TOKEN_BITS) + rank[at], tokens)
-    keys = np.sort(tokens | (owner.astype(np.uint64) << np.uint64(TOKEN_BITS + 1)))
+    if rank is not None:
+        leading = rank[(tokens >> np.uint64(TOKEN_BITS - COUNTER_BITS)).astype(np.int64)].astype(np.uint64)
+        tokens = (tokens >> np.uint64(8)) | (leading << np.uint64(TOKEN_BITS - 8))
+    keys = np.sort(tokens | (owner.astype(np.uint64) << np.uint64(TOKEN_BITS)))
     keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
-    sizes = np.bincount((keys >> np.uint64(TOKEN_BITS + 1)).astype(np.int64), minlength=len(n))
-    return keys & np.uint64((1 << (TOKEN_BITS + 1)) - 1), sizes
+    sizes = np.bincount((keys >> np.uint64(TOKEN_BITS)).astype(np.int64), minlength=len(n))
+    return keys & np.uint64((1 << TOKEN_BITS) - 1), sizes
 
 
 def _heads(sizes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -76,33 +81,40 @@ def _keys(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, key and smallest tokens of each text's set, and rows for tokens that several texts of a task hold."""
-    held: list[np.ndarray] = []
-    names = ["row", "doc_id", "size", "node", "sketch", "token", "holders"]
-
-    def common(id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
-        tokens, times = np.unique(np.concatenate(held), return_counts=True)
-        tokens, times = tokens[times > 2], times[times > 2]
-        none = [pa.nulls(len(tokens), t) for t in (pa.int64(), id_type, pa.int64(), pa.int64(), pa.list_(pa.int64()))]
-        held.clear()
-        yield pa.RecordBatch.from_arrays([*none, pa.array(tokens.view(np.int64)), pa.array(times)], names=names)
-
-    kind = None
+    """Size, key and smallest tokens of each text's set; last, rows with the task's counters of tokens."""
+    names = ["row", "doc_id", "size", "node", "sketch", "chunk", "counters"]
+    counters, waiting, id_type = np.zeros(1 << COUNTER_BITS, dtype=np.int64), [], None
     for piece in pieces(batches, "text"):
         tokens, sizes = token_sets(piece.column(2))
-        kind, few = piece.column(1).type, np.minimum(sizes, SKETCH)
+        id_type, few = piece.column(1).type, np.minimum(sizes, SKETCH)
         sketch = lists(tokens[_heads(sizes, few)].view(np.int64), few, pa.int64())
-        none = [pa.nulls(piece.num_rows, pa.int64())] * 2
+        none = [pa.nulls(piece.num_rows, pa.int32()), pa.nulls(piece.num_rows, pa.binary())]
         columns = [piece.column(0), piece.column(1), pa.array(sizes), pa.array(_keys(tokens, sizes)), sketch, *none]
         yield pa.RecordBatch.from_arrays(columns, names=names)
-        held.append(tokens)
-        if sum(map(len, held)) > 3_000_000:
-            yield from common(kind)
-    if held:
-        yield from common(kind)
+        waiting.append((tokens >> np.uint64(TOKEN_BITS - COUNTER_BITS)).astype(np.int32))
+        if len(waiting) == 16:
+            counters += np.bincount(np.concatenate(waiting), minlength=len(counters))
+            waiting.clear()
+    if id_type is not None:
+        counters += np.bincount(np.concatenate([*waiting, np.zeros(0, np.int32)]), minlength=len(counters))
+        packed = [zlib.compress(x.astype(np.uint32).tobytes(), 1) for x in counters.reshape(-1, 1 << CHUNK_BITS)]
+        none = [pa.nulls(len(packed), t) for t in (pa.int64(), id_type, pa.int64(), pa.int64(), pa.list_(pa.int64()))]
+        chunk = pa.array(np.arange(len(packed), dtype=np.int32))
+        yield pa.RecordBatch.from_arrays([*none, chunk, pa.array(packed, pa.binary())], names=names)
+
+
+def _ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the counters of each chunk, as ranks of one byte (eight for each doubling)."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for chunk, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            own = np.frombuffer(zlib.decompress(packed), dtype=np.uint32)
+            sums[chunk] = sums.get(chunk, np.zeros(len(own), dtype=np.int64)) + own
+    ranks = [np.minimum(8 * np.log2(x + 1), 255).astype(np.uint8).tobytes() for x in sums.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(ranks, pa.binary())], names=["chunk", "ranks"])
 
 
-def _prefixes(common: np.ndarray, rank: np.ndarray, percent: int):
+def _prefixes(rank: np.ndarray, percent: int):
     """Tasks that list (token, group, size) for the prefix of each set, and (node, group) once for each set."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +128,7 @@ def _prefixes(common: np.ndarray, rank: np.ndarray, percent: int):
                 seen.add(int(nodes[k]))
             if len(seen) > 1_000_000:
                 seen.clear()
-            tokens, _ = token_sets(piece.column(0), common, rank)
+            tokens, _ = token_sets(piece.column(0), rank)
             length = np.where(new, sizes - (percent * sizes + 99) // 100 + 1, 0)
             heads = tokens[_heads(sizes, length)]
             group = _keys(heads, length) ^ mixed(sizes.astype(np.uint64)).view(np.int64)
@@ -185,32 +197,31 @@ def link(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: i
     kind = rows.schema["doc_id"].dataType.simpleString()
     described = saved(
         rows.mapInArrow(
-            _describe, f"row bigint, doc_id {kind}, size bigint, node bigint, sketch array<bigint>, token bigint, holders bigint"
+            _describe, f"row bigint, doc_id {kind}, size bigint, node bigint, sketch array<bigint>, chunk int, counters binary"
         )
     )
-    members = described.where("node is not null").drop("token", "holders")
+    members = described.where("node is not null").drop("chunk", "counters")
     nodes = saved(
         members.where("size > 0").groupBy("node").agg(F.min("row").alias("row"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
     )
 
-    # First step: each set against the one with the smallest key that shares a small hash with it.
-    met = nodes.select("node", "size", F.explode("sketch").alias("token"))
-    hubs = met.groupBy("token").agg(F.min(F.struct("node", "size")).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # First step: each set against a few others that share a small hash with it, the same ones for all sets of a group.
+    met = nodes.withColumn("token", F.explode("sketch")).withColumn("turn", F.xxhash64("node", F.pmod("token", F.lit(HUBS))))
+    hubs = met.groupBy("token").agg(F.min(F.struct("turn", "node", "size", "sketch")).alias("hub"), F.count(F.lit(1)).alias("n"))
     near = (F.col("size") * 100 >= F.col("hub.size") * percent) & (F.col("hub.size") * 100 >= F.col("size") * percent)
-    stars = met.join(hubs, "token").where(near & (F.col("hub.node") != F.col("node"))).select(F.col("hub.node").alias("a"), F.col("node").alias("b"))
+    shared = F.size(F.array_intersect("sketch", "hub.sketch"))
+    likely = shared >= F.least(F.lit(SKETCH_SHARED), F.ceil(F.least("size", F.lit(SKETCH)) / 2))
+    ends = [f(F.col("node"), F.col("hub.node")).alias(x) for f, x in ((F.least, "a"), (F.greatest, "b"))]
+    stars = met.join(hubs.where("n > 1"), "token").where(near & likely & (F.col("hub.node") != F.col("node"))).select(*ends)
     found = saved(_alike(saved(stars.distinct()), rows, nodes, percent))
     joined = components(found)
 
     # Second step: all prefixes.
-    total = nodes.agg(F.sum("size")).first()[0] or 0
-    least = max(COMMON_LEAST, total >> COMMON_BITS)
-    frequent = described.where("token is not null").groupBy("token").agg(F.sum("holders").alias("n")).where(F.col("n") >= least).toArrow()
-    common, times = np.asarray(frequent["token"]).astype(np.uint64), np.asarray(frequent["n"])
-    rank = np.empty(len(common), dtype=np.uint64)
-    rank[np.lexsort((common, times))] = np.arange(len(common), dtype=np.uint64)
-    order = np.argsort(common)
+    counted = described.where("chunk is not null").select("chunk", "counters").repartition("chunk")
+    ranks = counted.mapInArrow(_ranks, "chunk int, ranks binary").orderBy("chunk").toArrow()["ranks"].to_pylist()
+    rank = np.frombuffer(b"".join(ranks), dtype=np.uint8) if ranks else np.zeros(1 << COUNTER_BITS, dtype=np.uint8)
     schema = "token bigint, grp bigint, size bigint, node bigint"
-    prefixes = rows.select("text").mapInArrow(_prefixes(common[order], rank[order], percent), schema)
+    prefixes = rows.select("text").mapInArrow(_prefixes(rank, percent), schema)
     meeting = saved(prefixes.repartition("token").sortWithinPartitions("token").mapInArrow(_meeting, schema))
 
     placed = meeting.where("node is not null").select("node", "grp").distinct().join(joined, "node", "left")
