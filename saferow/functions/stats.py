@@ -20,7 +20,10 @@ def pearson(y: str | Column, x: str | Column) -> Column:
     yc, xc = _col(y), _col(x)
     sxy = F.regr_sxy(yc, xc)
     denom = F.sqrt(F.regr_sxx(yc, xc) * F.regr_syy(yc, xc))
-    return F.when(denom > 0, F.try_divide(sxy, denom)).otherwise(F.lit(None).cast("double"))
+    # Merged partial sums of a constant aren't exactly zero, so constants are told by their range.
+    complete = yc.isNotNull() & xc.isNotNull()
+    varies = [F.min(F.when(complete, c)) < F.max(F.when(complete, c)) for c in (yc, xc)]
+    return F.when(varies[0] & varies[1], F.try_divide(sxy, denom)).otherwise(F.lit(None).cast("double"))
 
 
 def share(numerator: Column, denominator: Column) -> Column:

@@ -39,11 +39,6 @@ def strip(c: str | Column) -> Column:
     return F.btrim(_col(c), F.lit(STRIP_CHARS))
 
 
-def is_blank(c: str | Column) -> Column:
-    """True when the text is null or only whitespace."""
-    return F.coalesce(strip(c) == F.lit(""), F.lit(True))
-
-
 def null_tokens(c: str | Column, tokens: Iterable[str]) -> Column:
     """Null the value when it equals one of the missing-data tokens exactly."""
     col = _col(c)

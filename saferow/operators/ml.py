@@ -19,6 +19,8 @@ from saferow import vehicles as V
 
 # Memory for the split statistics of one group of tree nodes, per task.
 FOREST_NODE_GROUP_MB = 512
+FOREST_LEAST_PARTITIONS = 16
+FOREST_ROWS_PER_PARTITION = 250_000
 
 
 def observed_types(rows: DataFrame, vtype: str = V.TYPE_COL) -> list[str]:
@@ -98,14 +100,13 @@ def coefficients_frame(spark: SparkSession, fit: LinearFit) -> DataFrame:
 
 
 def training_layout(train: DataFrame, id_col: str = V.ID_COL) -> DataFrame:
-    """Rows placed by a hash of the id over the session's cores, sorted by id within each partition.
+    """Rows placed by a hash of the id, sorted by id within each partition.
 
-    Small modelling tables come out of adaptive coalescing in very few
-    partitions, which would leave most cores idle while the forest makes its
-    passes. Bootstrap draws are taken per partition in row order, so a fixed
-    placement and order keep a seeded fit repeatable across runs.
+    Bootstrap draws are taken per partition in row order, so a seeded fit
+    repeats only if rows always lie alike. The number of partitions depends on
+    the rows alone, never on the cluster.
     """
-    parts = max(train.sparkSession.sparkContext.defaultParallelism, 1)
+    parts = FOREST_LEAST_PARTITIONS + train.count() // FOREST_ROWS_PER_PARTITION
     return train.repartition(parts, F.col(id_col)).sortWithinPartitions(id_col)
 
 
@@ -145,11 +146,12 @@ def regression_metrics(predictions: DataFrame, model_name: str) -> DataFrame:
         F.sum((y - p) * (y - p)).alias("_sse"),
         F.var_pop(y).alias("_var"),
         F.avg(F.abs(y - p)).alias("mae"),
+        (F.min(y) < F.max(y)).alias("_varies"),
     )
     sst = F.col("_var") * F.col("n_test")
     return agg.select(
         F.lit(model_name).alias("model"),
         "n_test",
-        F.when(sst > 0, F.lit(1.0) - F.try_divide(F.col("_sse"), sst)).alias("r2"),
+        F.when(F.col("_varies"), F.lit(1.0) - F.try_divide(F.col("_sse"), sst)).alias("r2"),
         "mae",
     )

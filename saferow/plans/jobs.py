@@ -95,8 +95,8 @@ def _run_classifier(
     concurrency: int | None,
 ) -> DataFrame:
     """Batch the pairs, call the classifier, and persist the attempt log once; returns the stored log."""
-    batches = labels.label_batches(pairs, batch_size)
-    requests = classify.request_batches(batches)
+    batches = labels.label_batches(pairs.checkpoint(), batch_size)
+    requests = classify.request_batches(batches, classify.first_batch_id(run_id))
     log = classify.model_classify(requests, classifier, run_id, backoff_s=backoff_s, concurrency=concurrency)
     store.replace(f"classifier_log_{run_id}", log)
     return store.read(f"classifier_log_{run_id}")
@@ -130,9 +130,10 @@ def classify_residual(
     fresh = label_cache.new_label_rows(
         stages.effective_cache, accepted, ["requested_at", "call_id", "index"], source="llm"
     )
-    label_cache.append_rows(fresh, cache_append_path)
+    store.replace(f"labels_{run_id}", fresh)
+    appended = store.read(f"labels_{run_id}").select("feature", "raw_value", "level", "confidence", "source")
+    label_cache.append_rows(appended, cache_append_path)
     failed = responses.failed_batches(judged).count()
-    appended = spark.read.parquet(cache_append_path).select("feature", "raw_value", "level", "confidence", "source")
     report = {"run_id": run_id, "n_batches": log.select("batch_id").distinct().count(), "failed_batches": failed}
     if failed and fail_on_exhausted:
         raise RuntimeError(f"{failed} batches failed after every attempt in run {run_id}; accepted labels were saved")
@@ -183,6 +184,7 @@ def star_model_training(spark: SparkSession, scored_segments: DataFrame, store:
     The modelling rows are written once (or checkpointed) so both models train
     on exactly the same rows; each model is fitted once.
     """
+    scored_segments = scored_segments.checkpoint(eager=True)
     types = ml.observed_types(scored_segments)
     features = ml.model_features(scored_segments, types).withColumn("is_test", ml.is_test())
     if store is not None:
@@ -211,6 +213,7 @@ def star_model_training(spark: SparkSession, scored_segments: DataFrame, store:
         store.replace("linear_coefficients", run.coefficients)
         store.replace("feature_importances", run.importances)
         store.replace("regression_metrics", run.metrics)
+        run.metrics = store.read("regression_metrics")
     return run
 
 
@@ -231,13 +234,3 @@ def table_counts(stages: VehicleStages) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def analysis_views(stages: VehicleStages):
-    """Convenience: the analysis frames a notebook would look at."""
-    return {
-        "trend_by_year": analysis.trend_by_year(stages.rated),
-        "trend_by_year_type": analysis.trend_by_year_type(stages.segments),
-        "pooled_correlation": analysis.pooled_correlation(stages.paired_variants),
-        "binned_correlation": stages.era_correlation(),
-    }

@@ -3,7 +3,9 @@
 `data_dir` is a folder of input tables (`safety_raw`, `feature_catalog`,
 `label_cache`, `cache_snapshots`, `classifier_calls`, each `<name>.parquet`).
 Queries that write tables keep them under `spark.checkpoint.dir`, in a folder
-named after the query, so reruns replace earlier results there.
+named after the query, so reruns replace earlier results there. What a query
+appends to the label cache goes to a folder of its own run, so results depend
+on its input tables alone.
 """
 
 from __future__ import annotations
@@ -129,8 +131,8 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["feature", "raw_value", "level", "confidence", "source"]
     path = f"{_store(spark, 'csv_export').location('label_cache_csv')}/v={uuid.uuid4().hex}"
     order = [F.asc_nulls_first(c) for c in ["cached_at", *cols]]
-    write_csv(rows.select("cached_at", *cols), path, order, single_file=True)
-    return read_back(spark, path, ["cached_at", *cols]).select("line", *cols)
+    write_csv(rows, path, order, single_file=True, columns=cols)
+    return read_back(spark, path, cols)
 
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,14 +176,20 @@ def cache_snapshot_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.snapshot_rows(parsed)
 
 
+def cache_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each old cache file whether it parsed, and how many entries it gave and lost."""
+    return snapshots.snapshot_report(snapshots.parse_snapshots(read_table(spark, data_dir, "cache_snapshots")))
+
+
 def cache_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache after merging old JSON cache files; only keys it lacked are appended."""
     store = _store(spark, "cache_migrate")
-    appended = f"{store.location('label_cache_appended')}"
+    appended = store.location(f"label_cache_appended-{uuid.uuid4().hex}")
     st = VehicleStages(spark, data_dir, cache_paths=(table_path(data_dir, "label_cache"), appended))
     parsed = snapshots.parse_snapshots(read_table(spark, data_dir, "cache_snapshots"))
     fresh = snapshots.migration_rows(st.effective_cache, snapshots.snapshot_rows(parsed))
     label_cache.append_rows(fresh, appended)
+    store.replace("snapshot_report", snapshots.snapshot_report(parsed))
     after = VehicleStages(spark, data_dir, cache_paths=(table_path(data_dir, "label_cache"), appended))
     return after.effective_cache.select("feature", "raw_value", "level", "confidence", "source")
 
@@ -191,7 +199,10 @@ def label_cache_append(spark: SparkSession, data_dir: str) -> DataFrame:
     eff = _stages(spark, data_dir).effective_cache
     accepted = responses.accepted_labels(responses.judged_attempts(read_table(spark, data_dir, "classifier_calls")))
     fresh = label_cache.new_label_rows(eff, accepted, ["requested_at", "call_id", "index"], source="llm")
-    return label_cache.merged_view(eff, fresh)
+    appended = _store(spark, "label_cache_append").location(f"label_cache_appended-{uuid.uuid4().hex}")
+    label_cache.append_rows(fresh, appended)
+    after = VehicleStages(spark, data_dir, cache_paths=(table_path(data_dir, "label_cache"), appended))
+    return after.effective_cache.select("feature", "raw_value", "level", "confidence", "source")
 
 
 # ---- labelling -------------------------------------------------------------------------------
@@ -225,6 +236,16 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.validate_responses(read_table(spark, data_dir, "classifier_calls"))
 
 
+def classify_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches of each labelling run without an accepted answer, and how often they were tried."""
+    return responses.failed_batches_by_run(read_table(spark, data_dir, "classifier_calls"))
+
+
+def classifier_version_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two classifier versions gave which levels to the same pairs."""
+    return responses.version_compare(read_table(spark, data_dir, "classifier_calls"))
+
+
 def call_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.call_outcome_counts(read_table(spark, data_dir, "classifier_calls"))
 
@@ -237,7 +258,7 @@ def classify_restart_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_residual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels appended by a labelling run with the offline stand-in classifier."""
     store = _store(spark, "classify_residual")
-    appended = store.location("label_cache_appended")
+    appended = store.location(f"label_cache_appended-{uuid.uuid4().hex}")
     st = VehicleStages(spark, data_dir, cache_paths=(table_path(data_dir, "label_cache"), appended))
     return jobs.classify_residual(st, store, appended, classify.KeywordStandIn(), backoff_s=0.0).rows
 
@@ -295,7 +316,7 @@ def response_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = read_table(spark, data_dir, "classifier_calls").schema
     labels_dir = store.location(f"labels-{run}")
     query = response_ingest.start_ingest(
-        spark, data_dir, schema, labels_dir, store.location(f"checkpoint-{run}"), file_glob="classifier_calls.parquet"
+        spark, table_path(data_dir, "classifier_calls"), schema, labels_dir, store.location(f"checkpoint-{run}")
     )
     query.awaitTermination()
     eff = _stages(spark, data_dir).effective_cache
@@ -374,14 +395,14 @@ def approx_distinct_per_feature(spark: SparkSession, data_dir: str) -> DataFrame
 
 # ---- modelling -----------------------------------------------------------------------------------
 def _model_rows(spark: SparkSession, data_dir: str):
-    segments = _stages(spark, data_dir).scored_segment_rows
+    segments = _stages(spark, data_dir).scored_segment_rows.checkpoint(eager=True)
     types = ml.observed_types(segments)
     rows = ml.model_features(segments, types).withColumn("is_test", ml.is_test()).checkpoint(eager=True)
     return rows, types
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    segments = _stages(spark, data_dir).scored_segment_rows
+    segments = _stages(spark, data_dir).scored_segment_rows.checkpoint(eager=True)
     return ml.model_features(segments, ml.observed_types(segments))
 
 

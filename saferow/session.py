@@ -9,18 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings the pipeline is tuned for. Adaptive execution re-plans joins at
-# runtime (broadcast when a side turns out small, split skewed partitions).
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.ui.enabled": "false",
-}
-
-
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables, from `spark.checkpoint.dir`.
 

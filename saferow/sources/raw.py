@@ -104,10 +104,6 @@ class FeatureCatalog:
     features: tuple[str, ...]
     core: tuple[str, ...]
 
-    def present_in(self, columns: Iterable[str]) -> list[str]:
-        cols = set(columns)
-        return [f for f in self.features if f in cols]
-
 
 def read_catalog(spark: SparkSession, path: str) -> FeatureCatalog:
     """Load the feature catalog. It describes columns, so it is bounded by the table's width."""

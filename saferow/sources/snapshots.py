@@ -31,13 +31,16 @@ def snapshot_rows(parsed: DataFrame) -> DataFrame:
 
 
 def snapshot_report(parsed: DataFrame) -> DataFrame:
-    """Per file: whether it parsed, how many entries it gave and how many were dropped."""
+    """Per file: whether it parsed and, if so, how many entries it has, gave as labels and lost."""
+    ok = F.coalesce(F.col("p.parsed"), F.lit(False))
+    imported, dropped = F.coalesce(F.size("p.entries"), F.lit(0)).cast("bigint"), F.col("p.n_dropped").cast("bigint")
     return parsed.select(
         "snapshot_id",
         "path",
-        F.col("p.parsed").alias("parsed"),
-        F.coalesce(F.size("p.entries"), F.lit(0)).cast("bigint").alias("n_entries"),
-        F.col("p.n_dropped").alias("n_dropped"),
+        ok.alias("parsed"),
+        F.when(ok, imported + dropped).alias("n_entries"),
+        F.when(ok, imported).alias("n_imported"),
+        F.when(ok, dropped).alias("n_dropped"),
     )
 
 

@@ -46,6 +46,13 @@ def _committed_epoch_dirs(spark: SparkSession, folder: str) -> dict[int, str]:
     return found
 
 
+def _is_committed(spark: SparkSession, folder: str, epoch: int) -> bool:
+    """Whether a finished write of this epoch exists; looks at its own folders alone."""
+    fs, _ = _fs(spark, folder)
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{EPOCH_PREFIX}{epoch}.*/_SUCCESS")
+    return len(fs.globStatus(pattern) or []) > 0
+
+
 def _labels_of(batch: DataFrame) -> DataFrame:
     judged = responses.judged_attempts(batch)
     accepted = judged.where(F.col("outcome") == F.lit("accepted"))
@@ -64,26 +71,26 @@ def _labels_of(batch: DataFrame) -> DataFrame:
 
 def start_ingest(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     schema,
     labels_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ):
-    """Start the stream over the log files in `source_dir` (optionally only names matching `file_glob`)."""
+    """Start the stream over the log at `source`: a folder that files arrive in, or a single file."""
+    fs, path = _fs(spark, source)
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        source = f"{source[:-1]}[{source[-1]}]"  # a stream takes folders and patterns: one that matches this file alone
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    stream = reader.parquet(source)
 
     folder = f"{labels_dir.rstrip('/')}/{_namespace(checkpoint_dir)}"
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        if epoch_id in _committed_epoch_dirs(batch.sparkSession, folder):
+        if _is_committed(batch.sparkSession, folder, epoch_id):
             return
         target = f"{folder}/{EPOCH_PREFIX}{epoch_id}.{uuid.uuid4().hex[:8]}"
         _labels_of(batch).write.mode("errorifexists").parquet(target)
