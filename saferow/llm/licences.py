@@ -32,7 +32,9 @@ SPELLINGS = {
     "acknowledgement": "acknowledgment", "favour": "favor", "organisation": "organization",
     "recognise": "recognize", "whilst": "while", "wilful": "willful", "https": "http", "v2.0": "2.0", "v3": "3",
 }
-COPYRIGHT_LINE = re.compile(r"\s*(portions\s+)?(copyright\b|\(c\)|©|all rights reserved\b)", re.IGNORECASE)
+COPYRIGHT_LINE = re.compile(
+    r"\s*(portions\s+)?(copyright\s*(\(c\)|©|\d{4}|<|\[)|\(c\)\s*\d{4}|©|all rights reserved\W*$)", re.IGNORECASE
+)
 MARKS = re.compile(r"[^\w.-]+|(?<!\w)[.-]+|[.-]+(?!\w)")
 
 # Short notices, as they stand on a line of their own, and whole texts.

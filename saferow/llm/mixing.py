@@ -74,8 +74,10 @@ def tilt(words: np.ndarray, docs: np.ndarray, target: float, max_copies: int, st
     z = mean / (mean + words.sum() / docs.sum())
     if target >= max_copies * words.sum():
         return np.full(len(words), float(max_copies))
-    low, high = np.log(target / words.sum() / 2) / z.min() - 1, np.log(max_copies) / z.min() + 1
-    at = np.clip(np.log(target / words.sum()), low, high)
+    # At `low` no rate is above the share that is wanted; at `high` all are at their maximum.
+    share = np.log(target / words.sum())
+    low, high = min(share, 0.0) / z.min() - 1, np.log(max_copies) / z.min() + 1
+    at = np.clip(share, low, high)
     for _ in range(steps):
         free = np.exp(np.minimum(at * z, 700))
         rate = np.minimum(free, max_copies)

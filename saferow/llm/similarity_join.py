@@ -37,7 +37,7 @@ from saferow.operators.keys import lookup_join
 
 SHINGLE = 5
 SKETCH = 8  # smallest hashes that the first step looks at
-HUBS = 3  # sets of a group that all its others are compared with there
+HUBS = 2  # sets of a group that all its others are compared with at first
 SKETCH_SHARED = 3  # how many of them a set must share with another to be compared with it there
 TOKEN_BITS = 49  # tokens leave room for the number of a text in its batch
 COUNTER_BITS = 22  # tokens are counted in 2^22 counters, by their first bits
@@ -185,6 +185,23 @@ def _alike(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, percent: int) ->
     return both.where(100 * shared >= percent * union).select("a", "b")
 
 
+def _likely(nodes: DataFrame, percent: int, hubs: int) -> DataFrame:
+    """Pairs (a, b) of nodes that share several of their smallest hashes.
+
+    For each hash, one node that has it is compared with all others. The choice
+    is the same for all hashes that are equal modulo `hubs`, so a group of near
+    copies is compared with about so many of its members.
+    """
+    met = nodes.withColumn("token", F.explode("sketch")).withColumn("turn", F.xxhash64("node", F.pmod("token", F.lit(hubs))))
+    chosen = met.groupBy("token").agg(F.min(F.struct("turn", "node", "size", "sketch")).alias("hub"), F.count(F.lit(1)).alias("n"))
+    near = (F.col("size") * 100 >= F.col("hub.size") * percent) & (F.col("hub.size") * 100 >= F.col("size") * percent)
+    shared = F.size(F.array_intersect("sketch", "hub.sketch"))
+    likely = shared >= F.least(F.lit(SKETCH_SHARED), F.ceil(F.least("size", F.lit(SKETCH)) / 2))
+    ends = [f(F.col("node"), F.col("hub.node")).alias(x) for f, x in ((F.least, "a"), (F.greatest, "b"))]
+    pairs = met.join(chosen.where("n > 1"), "token").where(near & likely & (F.col("hub.node") != F.col("node")))
+    return pairs.select(*ends).distinct()
+
+
 def link(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """(row, doc_id, n_shingles, component_id, class) for every document.
 
@@ -205,15 +222,13 @@ def link(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: i
         members.where("size > 0").groupBy("node").agg(F.min("row").alias("row"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
     )
 
-    # First step: each set against a few others that share a small hash with it, the same ones for all sets of a group.
-    met = nodes.withColumn("token", F.explode("sketch")).withColumn("turn", F.xxhash64("node", F.pmod("token", F.lit(HUBS))))
-    hubs = met.groupBy("token").agg(F.min(F.struct("turn", "node", "size", "sketch")).alias("hub"), F.count(F.lit(1)).alias("n"))
-    near = (F.col("size") * 100 >= F.col("hub.size") * percent) & (F.col("hub.size") * 100 >= F.col("size") * percent)
-    shared = F.size(F.array_intersect("sketch", "hub.sketch"))
-    likely = shared >= F.least(F.lit(SKETCH_SHARED), F.ceil(F.least("size", F.lit(SKETCH)) / 2))
-    ends = [f(F.col("node"), F.col("hub.node")).alias(x) for f, x in ((F.least, "a"), (F.greatest, "b"))]
-    stars = met.join(hubs.where("n > 1"), "token").where(near & likely & (F.col("hub.node") != F.col("node"))).select(*ends)
-    found = saved(_alike(saved(stars.distinct()), rows, nodes, percent))
+    # First step: each set against a few others; then those not yet joined with them against more.
+    found = saved(_alike(saved(_likely(nodes, percent, HUBS)), rows, nodes, percent))
+    joined = components(found)
+    at = [joined.select(F.col("node").alias(x), F.col("component").alias(f"at_{x}")) for x in "ab"]
+    others = _likely(nodes, percent, 1 << 30).join(at[0], "a", "left").join(at[1], "b", "left")
+    apart = F.coalesce("at_a", "a") != F.coalesce("at_b", "b")
+    found = saved(found.unionByName(_alike(saved(others.where(apart).select("a", "b")), rows, nodes, percent)))
     joined = components(found)
 
     # Second step: all prefixes.
