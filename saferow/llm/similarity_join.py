@@ -9,9 +9,11 @@ order (their prefixes), so only sets that meet in a prefix are compared:
    with it, which joins nearly all groups of near copies at little cost.
 2. All prefixes are taken in an order that puts tokens of many documents last.
    Documents are counted by a fixed number of counters that tokens share, which is
-   exact enough for an order and keeps it small at every size. Sets of one size with identical prefixes form a group. Groups that meet are
-   filtered by size and by how much of their prefixes they share, then expanded,
-   and members that aren't yet in one component are compared.
+   exact enough for an order and keeps it small at every size. Sets of one size with
+   identical prefixes form a group. Groups that meet in a token are compared in blocks,
+   inside tasks, by size, place of the token and signature; none of these rules out a
+   pair that reaches the threshold. The groups left are expanded, and members that
+   aren't yet in one component are compared, each with its nearest first.
 
 The second step misses no link; the first spares it the pairs within groups of
 near copies. Texts are read as words in lower case (A-Z). With fewer words than
@@ -42,30 +44,45 @@ SKETCH_SHARED = 3  # how many of them a set must share with another to be compar
 TOKEN_BITS = 49  # tokens leave room for the number of a text in its batch
 COUNTER_BITS = 22  # tokens are counted in 2^22 counters, by their first bits
 CHUNK_BITS = 16  # counters in one row, while they are summed
+SIGNATURE_WORDS = 16  # 64-bit words of a set's signature
+BLOCK = 4096  # groups of one token that are compared with each other in one go, about
 
 
-def token_sets(texts: pa.Array, rank: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct tokens of each text, one after the other, and how many each has.
-
-    With `rank` (one byte for each counter) tokens are led by the rank of their
-    counter in place of their last bits, so they sort by it.
-    """
+def token_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct tokens of each text, one after the other, and how many each has."""
     words = find_words(texts, lower=True)
     start, hashes = words.windows(SHINGLE)
     owner, n = words.owner()[start], np.diff(words.first)
     for k in np.flatnonzero((n > 0) & (n < SHINGLE)):
         owner = np.append(owner, k)
         hashes = np.append(hashes, window_hashes(words.hash[words.first[k] : words.first[k + 1]], int(n[k])))
-    tokens = hashes >> np.uint64(64 - TOKEN_BITS)
-    if rank is not None:
-        leading = rank[(tokens >> np.uint64(TOKEN_BITS - COUNTER_BITS)).astype(np.int64)].astype(np.uint64)
-        tokens = (tokens >> np.uint64(8)) | (leading << np.uint64(TOKEN_BITS - 8))
-    keys = np.sort(tokens | (owner.astype(np.uint64) << np.uint64(TOKEN_BITS)))
+    keys = np.sort((hashes >> np.uint64(64 - TOKEN_BITS)) | (owner.astype(np.uint64) << np.uint64(TOKEN_BITS)))
     keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
     sizes = np.bincount((keys >> np.uint64(TOKEN_BITS)).astype(np.int64), minlength=len(n))
     return keys & np.uint64((1 << TOKEN_BITS) - 1), sizes
 
 
+def _ranked(tokens: np.ndarray, sizes: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """The tokens of each set in order of rank (one byte for each counter), which takes the place of their last bits."""
+    leading = rank[(tokens >> np.uint64(TOKEN_BITS - COUNTER_BITS)).astype(np.int64)].astype(np.uint64)
+    owner = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    keys = (tokens >> np.uint64(8)) | (leading << np.uint64(TOKEN_BITS - 8)) | (owner << np.uint64(TOKEN_BITS))
+    return np.sort(keys) & np.uint64((1 << TOKEN_BITS) - 1)
+
+
+def _signatures(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """For each set, one bit for each kind of token: whether it holds an odd number of that kind.
+
+    Signatures never differ in more bits than their sets differ in tokens.
+    """
+    width = np.uint64(SIGNATURE_WORDS)
+    found = np.zeros(len(sizes) * SIGNATURE_WORDS, dtype=np.uint64)
+    place = np.repeat(np.arange(len(sizes)) * SIGNATURE_WORDS, sizes) + ((tokens >> np.uint64(6)) % width).astype(np.int64)
+    np.bitwise_xor.at(found, place, np.uint64(1) << (tokens & np.uint64(63)))
+    ends = np.arange(len(sizes) + 1, dtype=np.int32) * (8 * SIGNATURE_WORDS)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(found)])
+
+
 def _heads(sizes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions of the first `lengths` tokens of each set."""
     return np.repeat(np.cumsum(sizes) - sizes - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
@@ -114,56 +131,105 @@ def _ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(ranks, pa.binary())], names=["chunk", "ranks"])
 
 
+PREFIXES = "token bigint, grp bigint, size bigint, place bigint, node bigint, signature binary"
+
+
 def _prefixes(rank: np.ndarray, percent: int):
-    """Tasks that list (token, group, size) for the prefix of each set, and (node, group) once for each set."""
+    """Tasks that list each set's prefix (token, group, size, place in the set), and its node, group and signature once."""
+    names = ["token", "grp", "size", "place", "node", "signature"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for piece in pieces(batches, "text"):
-            plain, sizes = token_sets(piece.column(0))
-            nodes = _keys(plain, sizes)
+            tokens, sizes = token_sets(piece.column(0))
+            nodes = _keys(tokens, sizes)
             new = np.zeros(len(nodes), bool)
             for k in np.flatnonzero(sizes):
                 new[k] = int(nodes[k]) not in seen
                 seen.add(int(nodes[k]))
             if len(seen) > 1_000_000:
                 seen.clear()
-            tokens, _ = token_sets(piece.column(0), rank)
             length = np.where(new, sizes - (percent * sizes + 99) // 100 + 1, 0)
-            heads = tokens[_heads(sizes, length)]
+            heads = _ranked(tokens, sizes, rank)[_heads(sizes, length)]
             group = _keys(heads, length) ^ mixed(sizes.astype(np.uint64)).view(np.int64)
-            counts = [heads.view(np.int64), np.repeat(group, length), np.repeat(sizes, length)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, counts), pa.nulls(len(heads), pa.int64())], names=["token", "grp", "size", "node"])
-            members = [nodes[new], group[new], sizes[new], nodes[new]]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, members)], names=["token", "grp", "size", "node"])
+            place = np.arange(len(heads)) - np.repeat(np.cumsum(length) - length, length)
+            posted = [heads.view(np.int64), np.repeat(group, length), np.repeat(sizes, length), place]
+            none = [pa.nulls(len(heads), pa.int64()), pa.nulls(len(heads), pa.binary())]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, posted), *none], names=names)
+            members = [nodes[new], group[new], sizes[new], np.zeros(new.sum(), np.int64), nodes[new]]
+            signatures = _signatures(tokens, sizes).filter(pa.array(new))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, members), signatures], names=names)
 
     return scan
 
 
-def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows in order of token, those whose token several groups hold, and all that name a node."""
-    rest = None
+def _runs(keys: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin."""
+    return np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
 
-    def chosen(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        token, group = np.asarray(rows["token"]), np.asarray(rows["grp"])
-        new = np.flatnonzero(np.concatenate(([True], token[1:] != token[:-1])))
-        several = np.minimum.reduceat(group, new) != np.maximum.reduceat(group, new)
-        keep = np.repeat(several, np.diff(np.append(new, len(token)))) | np.asarray(rows["node"].is_valid())
-        yield from rows.filter(pa.array(keep)).combine_chunks().to_batches()
 
+def _whole_runs(batches: Iterator[pa.RecordBatch], key: str, most: int | None = None) -> Iterator[pa.Table]:
+    """Sorted rows in tables that don't cut a run of equal keys, unless it is longer than `most`."""
+    rest = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         rows = rows if rest is None else pa.concat_tables([rest, rows])
-        token = np.asarray(rows["token"])
-        whole = int(np.searchsorted(token, token[-1])) if len(token) else 0
-        if whole:
-            yield from chosen(rows.slice(0, whole))
-        rest = rows.slice(whole)
-        if rest.num_rows > 1_000_000:  # surely several groups: let the first rows go
-            yield from rest.slice(0, 900_000).combine_chunks().to_batches()
-            rest = rest.slice(900_000)
+        last = int(np.searchsorted(keys, keys[-1])) if len(keys := np.asarray(rows[key])) else 0
+        if last:
+            yield rows.slice(0, last).combine_chunks()
+        rest = rows.slice(last)
+        if most and rest.num_rows > most:
+            yield rest.combine_chunks()
+            rest = None
     if rest is not None and rest.num_rows:
-        yield from chosen(rest)
+        yield rest.combine_chunks()
+
+
+def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows in order of token, those whose token several groups hold, and all that name a node."""
+    last = None  # the token that the rows before ended with; only a very long run goes on after them
+    for rows in _whole_runs(batches, "token", 1_000_000):
+        token, group = np.asarray(rows["token"]), np.asarray(rows["grp"])
+        new = _runs(token)
+        several = np.minimum.reduceat(group, new) != np.maximum.reduceat(group, new)
+        several |= token[new] == last if last is not None else False
+        last = token[-1]
+        keep = np.repeat(several, np.diff(np.append(new, len(group)))) | np.asarray(rows["node"].is_valid())
+        yield from rows.filter(pa.array(keep)).combine_chunks().to_batches()
+
+
+def _close(percent: int):
+    """Tasks that list pairs of groups which may hold alike sets, and in how many tokens these differ at least.
+
+    Rows come in order of cell; the groups of a cell hold a token in common. If it
+    is the first that two sets have in common, no token before it counts for them.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_runs(batches, "cell"):
+            group, size, place, low, high = (np.asarray(rows[c]) for c in ("grp", "size", "place", "low", "high"))
+            known = np.asarray(rows["signature"].is_valid())
+            filled = rows["signature"].fill_null(bytes(8 * SIGNATURE_WORDS)).to_pylist()
+            signature = np.frombuffer(b"".join(filled), dtype=np.uint64).reshape(-1, SIGNATURE_WORDS)
+            new = _runs(np.asarray(rows["cell"]))
+            end = np.repeat(np.append(new[1:], len(group)), np.diff(np.append(new, len(group))))
+            a, step = np.arange(len(group)), 0
+            while len(a):
+                step += 1
+                a = a[a + step < end[a]]
+                b = a + step
+                both, left = size[a] + size[b], np.minimum(size[a] - place[a], size[b] - place[b])
+                may = (np.minimum(low[a], low[b]) < np.maximum(high[a], high[b])) & ((100 + percent) * left >= percent * both)
+                may &= 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
+                x, y, both = a[may], b[may], both[may]
+                gap = np.bitwise_count(signature[x] ^ signature[y]).sum(axis=1, dtype=np.int64) * (known[x] & known[y])
+                near = (100 + percent) * (both - gap) >= 2 * percent * both
+                x, y, gap = group[x[near]], group[y[near]], gap[near]
+                if len(x):
+                    pairs = [np.minimum(x, y), np.maximum(x, y), gap]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, pairs)], names=["grp_a", "grp_b", "gap"])
+
+    return compare
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,6 +251,13 @@ def _alike(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, percent: int) ->
     return both.where(100 * shared >= percent * union).select("a", "b")
 
 
+def _apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
+    """Of pairs (a, b) of nodes, those that aren't in one component."""
+    at = [joined.select(F.col("node").alias(x), F.col("component").alias(f"at_{x}")) for x in "ab"]
+    placed = pairs.join(at[0], "a", "left").join(at[1], "b", "left")
+    return placed.where(F.coalesce("at_a", "a") != F.coalesce("at_b", "b")).select(pairs.columns)
+
+
 def _likely(nodes: DataFrame, percent: int, hubs: int) -> DataFrame:
     """Pairs (a, b) of nodes that share several of their smallest hashes.
 
@@ -225,43 +298,42 @@ def link(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: i
     # First step: each set against a few others; then those not yet joined with them against more.
     found = saved(_alike(saved(_likely(nodes, percent, HUBS)), rows, nodes, percent))
     joined = components(found)
-    at = [joined.select(F.col("node").alias(x), F.col("component").alias(f"at_{x}")) for x in "ab"]
-    others = _likely(nodes, percent, 1 << 30).join(at[0], "a", "left").join(at[1], "b", "left")
-    apart = F.coalesce("at_a", "a") != F.coalesce("at_b", "b")
-    found = saved(found.unionByName(_alike(saved(others.where(apart).select("a", "b")), rows, nodes, percent)))
+    others = saved(_apart(_likely(nodes, percent, 1 << 30), joined))
+    found = saved(found.unionByName(_alike(others, rows, nodes, percent)))
     joined = components(found)
 
     # Second step: all prefixes.
     counted = described.where("chunk is not null").select("chunk", "counters").repartition("chunk")
     ranks = counted.mapInArrow(_ranks, "chunk int, ranks binary").orderBy("chunk").toArrow()["ranks"].to_pylist()
     rank = np.frombuffer(b"".join(ranks), dtype=np.uint8) if ranks else np.zeros(1 << COUNTER_BITS, dtype=np.uint8)
-    schema = "token bigint, grp bigint, size bigint, node bigint"
-    prefixes = rows.select("text").mapInArrow(_prefixes(rank, percent), schema)
-    meeting = saved(prefixes.repartition("token").sortWithinPartitions("token").mapInArrow(_meeting, schema))
-
-    placed = meeting.where("node is not null").select("node", "grp").distinct().join(joined, "node", "left")
-    placed = saved(placed.select("node", "grp", F.coalesce("component", "node").alias("component")))
-    groups = placed.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    posted = meeting.where("node is null").select("token", "grp", "size").distinct().join(groups, "grp")
-    mixed_tokens = posted.groupBy("token").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l < h").select("token")
-    posted = saved(posted.join(mixed_tokens, "token", "left_semi"))
-    a, b = (posted.select("token", *[F.col(c).alias(f"{c}_{x}") for c in ("grp", "size", "low", "high")]) for x in "ab")
-    apart = "grp_a <= grp_b and least(low_a, low_b) < greatest(high_a, high_b)"
-    sizes = f"100 * size_a >= {percent} * size_b and 100 * size_b >= {percent} * size_a"
-    # Beyond the end of the prefix that ends first, no more tokens can be common than its set has left.
-    prefix = lambda x: f"(size_{x} - ({percent} * size_{x} + 99) div 100 + 1)"
-    most_left = f"greatest(size_a - {prefix('a')}, size_b - {prefix('b')})"
-    enough = f"({100 + percent}) * (shared + {most_left}) >= {percent} * (size_a + size_b)"
-    pairs = (
-        a.join(b, "token").where(apart).where(sizes)
-        .groupBy("grp_a", "grp_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared")).where(enough)
+    prefixes = rows.select("text").mapInArrow(_prefixes(rank, percent), PREFIXES)
+    meeting = saved(prefixes.repartition("token").sortWithinPartitions("token").mapInArrow(_meeting, PREFIXES))
+
+    placed = meeting.where("node is not null").dropDuplicates(["node"]).join(joined, "node", "left")
+    placed = saved(placed.select("node", "grp", "signature", F.coalesce("component", "node").alias("component")))
+    groups = placed.groupBy("grp").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.when(F.count(F.lit(1)) == 1, F.first("signature")).alias("signature"),
     )
-    inside = groups.where("low < high").select(F.col("grp").alias("grp_a"), F.col("grp").alias("grp_b"))
+    posted = meeting.where("node is null").select("token", "grp", "size", "place").distinct()
+    posted = saved(posted.join(groups.select("grp", "low", "high"), "grp"))
+    tokens = posted.groupBy("token").agg(F.min("low").alias("l"), F.max("high").alias("h"), F.count(F.lit(1)).alias("n"))
+    tokens = tokens.where("l < h").select("token", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    # Each block of a token's groups meets each other block in a cell.
+    own, cell = F.pmod(F.xxhash64("grp"), F.col("blocks")), lambda x: F.xxhash64("token", F.least("own", x), F.greatest("own", x))
+    dealt = posted.join(tokens, "token").withColumn("own", own).join(groups.select("grp", "signature"), "grp")
+    dealt = dealt.withColumn("cell", F.explode(F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), cell)))
+    dealt = dealt.select("cell", "grp", "size", "place", "low", "high", "signature").repartition("cell").sortWithinPartitions("cell")
+    close = dealt.mapInArrow(_close(percent), "grp_a bigint, grp_b bigint, gap bigint")
+    inside = groups.where("low < high").select(F.col("grp").alias("grp_a"), F.col("grp").alias("grp_b"), F.lit(0).cast("bigint").alias("gap"))
     ends = [placed.select(F.col("grp").alias(f"grp_{x}"), F.col("node").alias(x), F.col("component").alias(f"at_{x}")) for x in "ab"]
-    candidates = pairs.select("grp_a", "grp_b").unionByName(inside).distinct().join(ends[0], "grp_a").join(ends[1], "grp_b")
-    more = saved(candidates.where("at_a <> at_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    met = close.unionByName(inside).groupBy("grp_a", "grp_b").agg(F.max("gap").alias("gap")).join(ends[0], "grp_a").join(ends[1], "grp_b")
+    more = saved(met.where("at_a <> at_b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("gap").alias("gap")))
     if more.limit(1).count():
-        joined = components(found.unionByName(_alike(more, rows, nodes, percent)))
+        nearest = more.withColumn("node", F.explode(F.array("a", "b"))).groupBy("node").agg(F.min(F.struct("gap", "a", "b")).alias("pair"))
+        found = saved(found.unionByName(_alike(saved(nearest.select("pair.a", "pair.b").distinct()), rows, nodes, percent)))
+        rest = saved(_apart(more.select("a", "b"), components(found)))
+        joined = components(found.unionByName(_alike(rest, rows, nodes, percent)))
 
     in_classes = members.join(joined, "node", "left").withColumn("class", F.coalesce("component", "node"))
     names = in_classes.where("size > 0").groupBy("class").agg(F.min("doc_id").alias("smallest"))
