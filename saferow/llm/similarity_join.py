@@ -39,7 +39,7 @@ from saferow.operators.keys import lookup_join
 
 SHINGLE = 5
 SKETCH = 8  # smallest hashes that the first step looks at
-HUBS = 2  # sets of a group that all its others are compared with at first
+HUBS = 2  # sets of a group that all its others are compared with at first, about
 SKETCH_SHARED = 3  # how many of them a set must share with another to be compared with it there
 TOKEN_BITS = 49  # tokens leave room for the number of a text in its batch
 COUNTER_BITS = 22  # tokens are counted in 2^22 counters, by their first bits
@@ -258,14 +258,14 @@ def _apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
     return placed.where(F.coalesce("at_a", "a") != F.coalesce("at_b", "b")).select(pairs.columns)
 
 
-def _likely(nodes: DataFrame, percent: int, hubs: int) -> DataFrame:
+def _likely(nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of nodes that share several of their smallest hashes.
 
     For each hash, one node that has it is compared with all others. The choice
-    is the same for all hashes that are equal modulo `hubs`, so a group of near
+    is the same for all hashes that are equal modulo HUBS, so a group of near
     copies is compared with about so many of its members.
     """
-    met = nodes.withColumn("token", F.explode("sketch")).withColumn("turn", F.xxhash64("node", F.pmod("token", F.lit(hubs))))
+    met = nodes.withColumn("token", F.explode("sketch")).withColumn("turn", F.xxhash64("node", F.pmod("token", F.lit(HUBS))))
     chosen = met.groupBy("token").agg(F.min(F.struct("turn", "node", "size", "sketch")).alias("hub"), F.count(F.lit(1)).alias("n"))
     near = (F.col("size") * 100 >= F.col("hub.size") * percent) & (F.col("hub.size") * 100 >= F.col("size") * percent)
     shared = F.size(F.array_intersect("sketch", "hub.sketch"))
@@ -295,11 +295,8 @@ def link(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: i
         members.where("size > 0").groupBy("node").agg(F.min("row").alias("row"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
     )
 
-    # First step: each set against a few others; then those not yet joined with them against more.
-    found = saved(_alike(saved(_likely(nodes, percent, HUBS)), rows, nodes, percent))
-    joined = components(found)
-    others = saved(_apart(_likely(nodes, percent, 1 << 30), joined))
-    found = saved(found.unionByName(_alike(others, rows, nodes, percent)))
+    # First step: each set against a few others.
+    found = saved(_alike(saved(_likely(nodes, percent)), rows, nodes, percent))
     joined = components(found)
 
     # Second step: all prefixes.
