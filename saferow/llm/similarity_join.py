@@ -13,7 +13,7 @@ order (their prefixes), so only sets that meet in a prefix are compared:
    identical prefixes form a group. Groups that meet in a token are compared in blocks,
    inside tasks, by size, place of the token and signature; none of these rules out a
    pair that reaches the threshold. The groups left are expanded, and members that
-   aren't yet in one component are compared, each with its nearest first.
+   aren't yet in one component are compared.
 
 The second step misses no link; the first spares it the pairs within groups of
 near copies. Texts are read as words in lower case (A-Z). With fewer words than
@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saferow.llm.columns import BLANKS, free_name, saved
@@ -45,6 +45,7 @@ TOKEN_BITS = 49  # tokens leave room for the number of a text in its batch
 COUNTER_BITS = 22  # tokens are counted in 2^22 counters, by their first bits
 CHUNK_BITS = 16  # counters in one row, while they are summed
 SIGNATURE_WORDS = 16  # 64-bit words of a set's signature
+EARLIER = 6  # tokens before a token by which a pair is known to have met already
 BLOCK = 4096  # groups of one token that are compared with each other in one go, about
 
 
@@ -199,10 +200,11 @@ def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _close(percent: int):
-    """Tasks that list pairs of groups which may hold alike sets, and in how many tokens these differ at least.
+    """Tasks that list pairs of groups which may hold alike sets.
 
-    Rows come in order of cell; the groups of a cell hold a token in common. If it
-    is the first that two sets have in common, no token before it counts for them.
+    Rows come in order of cell; the groups of a cell hold a token in common. A pair
+    has to be listed only for the first such token, so no token before it counts for
+    its sets, and it is left out where tokens shortly before are common as well.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,6 +213,7 @@ def _close(percent: int):
             known = np.asarray(rows["signature"].is_valid())
             filled = rows["signature"].fill_null(bytes(8 * SIGNATURE_WORDS)).to_pylist()
             signature = np.frombuffer(b"".join(filled), dtype=np.uint64).reshape(-1, SIGNATURE_WORDS)
+            earlier = np.asarray(rows["earlier"].combine_chunks().flatten()).reshape(-1, EARLIER)
             new = _runs(np.asarray(rows["cell"]))
             end = np.repeat(np.append(new[1:], len(group)), np.diff(np.append(new, len(group))))
             a, step = np.arange(len(group)), 0
@@ -224,10 +227,12 @@ def _close(percent: int):
                 x, y, both = a[may], b[may], both[may]
                 gap = np.bitwise_count(signature[x] ^ signature[y]).sum(axis=1, dtype=np.int64) * (known[x] & known[y])
                 near = (100 + percent) * (both - gap) >= 2 * percent * both
-                x, y, gap = group[x[near]], group[y[near]], gap[near]
+                x, y = x[near], y[near]
+                met = (earlier[x][:, :, None] == earlier[y][:, None, :]) & (earlier[x] >= 0)[:, :, None]
+                x, y = (group[k[~met.any(axis=(1, 2))]] for k in (x, y))
                 if len(x):
-                    pairs = [np.minimum(x, y), np.maximum(x, y), gap]
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, pairs)], names=["grp_a", "grp_b", "gap"])
+                    pairs = [pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))]
+                    yield pa.RecordBatch.from_arrays(pairs, names=["grp_a", "grp_b"])
 
     return compare
 
@@ -251,13 +256,6 @@ def _alike(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, percent: int) ->
     return both.where(100 * shared >= percent * union).select("a", "b")
 
 
-def _apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
-    """Of pairs (a, b) of nodes, those that aren't in one component."""
-    at = [joined.select(F.col("node").alias(x), F.col("component").alias(f"at_{x}")) for x in "ab"]
-    placed = pairs.join(at[0], "a", "left").join(at[1], "b", "left")
-    return placed.where(F.coalesce("at_a", "a") != F.coalesce("at_b", "b")).select(pairs.columns)
-
-
 def _likely(nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of nodes that share several of their smallest hashes.
 
@@ -318,19 +316,18 @@ def link(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: i
     tokens = tokens.where("l < h").select("token", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     # Each block of a token's groups meets each other block in a cell.
     own, cell = F.pmod(F.xxhash64("grp"), F.col("blocks")), lambda x: F.xxhash64("token", F.least("own", x), F.greatest("own", x))
-    dealt = posted.join(tokens, "token").withColumn("own", own).join(groups.select("grp", "signature"), "grp")
+    before = Window.partitionBy("grp").orderBy("place")
+    earlier = F.array(*[F.lag("token", k, -1).over(before) for k in range(1, EARLIER + 1)])
+    dealt = posted.join(tokens, "token").withColumn("own", own).withColumn("earlier", earlier).join(groups.select("grp", "signature"), "grp")
     dealt = dealt.withColumn("cell", F.explode(F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), cell)))
-    dealt = dealt.select("cell", "grp", "size", "place", "low", "high", "signature").repartition("cell").sortWithinPartitions("cell")
-    close = dealt.mapInArrow(_close(percent), "grp_a bigint, grp_b bigint, gap bigint")
-    inside = groups.where("low < high").select(F.col("grp").alias("grp_a"), F.col("grp").alias("grp_b"), F.lit(0).cast("bigint").alias("gap"))
+    dealt = dealt.select("cell", "grp", "size", "place", "low", "high", "earlier", "signature").repartition("cell").sortWithinPartitions("cell")
+    close = dealt.mapInArrow(_close(percent), "grp_a bigint, grp_b bigint")
+    inside = groups.where("low < high").select(F.col("grp").alias("grp_a"), F.col("grp").alias("grp_b"))
     ends = [placed.select(F.col("grp").alias(f"grp_{x}"), F.col("node").alias(x), F.col("component").alias(f"at_{x}")) for x in "ab"]
-    met = close.unionByName(inside).groupBy("grp_a", "grp_b").agg(F.max("gap").alias("gap")).join(ends[0], "grp_a").join(ends[1], "grp_b")
-    more = saved(met.where("at_a <> at_b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("gap").alias("gap")))
+    met = close.unionByName(inside).distinct().join(ends[0], "grp_a").join(ends[1], "grp_b").where("at_a <> at_b")
+    more = saved(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     if more.limit(1).count():
-        nearest = more.withColumn("node", F.explode(F.array("a", "b"))).groupBy("node").agg(F.min(F.struct("gap", "a", "b")).alias("pair"))
-        found = saved(found.unionByName(_alike(saved(nearest.select("pair.a", "pair.b").distinct()), rows, nodes, percent)))
-        rest = saved(_apart(more.select("a", "b"), components(found)))
-        joined = components(found.unionByName(_alike(rest, rows, nodes, percent)))
+        joined = components(found.unionByName(_alike(more, rows, nodes, percent)))
 
     in_classes = members.join(joined, "node", "left").withColumn("class", F.coalesce("component", "node"))
     names = in_classes.where("size > 0").groupBy("class").agg(F.min("doc_id").alias("smallest"))
