@@ -13,7 +13,8 @@ order (their prefixes), so only sets that meet in a prefix are compared:
    identical prefixes form a group. Groups that meet in a token are compared in blocks,
    inside tasks, by size, place of the token and signature; none of these rules out a
    pair that reaches the threshold. The groups left are expanded, and members that
-   aren't yet in one component are compared.
+   aren't yet in one component are compared: first each with its nearest, which joins
+   most of them, then all pairs that are still apart.
 
 The second step misses no link; the first spares it the pairs within groups of
 near copies. Texts are read as words in lower case (A-Z). With fewer words than
@@ -199,12 +200,14 @@ def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from rows.filter(pa.array(keep)).combine_chunks().to_batches()
 
 
-def _close(percent: int):
+def _close(percent: int, nearest: bool):
     """Tasks that list pairs of groups which may hold alike sets.
 
     Rows come in order of cell; the groups of a cell hold a token in common. A pair
     has to be listed only for the first such token, so no token before it counts for
     its sets, and it is left out where tokens shortly before are common as well.
+    With `nearest`, each group is listed with one other of its cell, whose signature
+    is the most alike.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,6 +219,7 @@ def _close(percent: int):
             earlier = np.asarray(rows["earlier"].combine_chunks().flatten()).reshape(-1, EARLIER)
             new = _runs(np.asarray(rows["cell"]))
             end = np.repeat(np.append(new[1:], len(group)), np.diff(np.append(new, len(group))))
+            best, other = np.full(len(group), np.iinfo(np.int64).max), np.full(len(group), -1)
             a, step = np.arange(len(group)), 0
             while len(a):
                 step += 1
@@ -227,12 +231,19 @@ def _close(percent: int):
                 x, y, both = a[may], b[may], both[may]
                 gap = np.bitwise_count(signature[x] ^ signature[y]).sum(axis=1, dtype=np.int64) * (known[x] & known[y])
                 near = (100 + percent) * (both - gap) >= 2 * percent * both
-                x, y = x[near], y[near]
+                x, y, gap = x[near], y[near], gap[near]
+                if nearest:
+                    for one, two in ((x, y), (y, x)):
+                        nearer = gap < best[one]
+                        best[one[nearer]], other[one[nearer]] = gap[nearer], two[nearer]
+                    continue
                 met = (earlier[x][:, :, None] == earlier[y][:, None, :]) & (earlier[x] >= 0)[:, :, None]
                 x, y = (group[k[~met.any(axis=(1, 2))]] for k in (x, y))
                 if len(x):
-                    pairs = [pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))]
-                    yield pa.RecordBatch.from_arrays(pairs, names=["grp_a", "grp_b"])
+                    pairs = [np.minimum(x, y), np.maximum(x, y), np.zeros(len(x), dtype=np.int64)]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, pairs)], names=["grp_a", "grp_b", "gap"])
+            x = np.flatnonzero(other >= 0)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (group[x], group[other[x]], best[x]))], names=["grp_a", "grp_b", "gap"])
 
     return compare
 
@@ -273,6 +284,39 @@ def _likely(nodes: DataFrame, percent: int) -> DataFrame:
     return pairs.select(*ends).distinct()
 
 
+def _candidates(meeting: DataFrame, joined: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs (a, b) of nodes in different components that may be alike; with `nearest`, about one for each node."""
+    placed = meeting.where("node is not null").dropDuplicates(["node"]).join(joined, "node", "left")
+    placed = saved(placed.select("node", "grp", "signature", F.coalesce("component", "node").alias("component")))
+    groups = placed.groupBy("grp").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.when(F.count(F.lit(1)) == 1, F.first("signature")).alias("signature"),
+    )
+    posted = meeting.where("node is null").select("token", "grp", "size", "place").distinct()
+    posted = saved(posted.join(groups.select("grp", "low", "high"), "grp"))
+    tokens = posted.groupBy("token").agg(F.min("low").alias("l"), F.max("high").alias("h"), F.count(F.lit(1)).alias("n"))
+    tokens = tokens.where("l < h").select("token", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    # Each block of a token's groups meets each other block in a cell.
+    own, cell = F.pmod(F.xxhash64("grp"), F.col("blocks")), lambda x: F.xxhash64("token", F.least("own", x), F.greatest("own", x))
+    before = Window.partitionBy("grp").orderBy("place")
+    earlier = F.array(*[F.lag("token", k, -1).over(before) for k in range(1, EARLIER + 1)])
+    dealt = posted.join(tokens, "token").withColumn("own", own).withColumn("earlier", earlier).join(groups.select("grp", "signature"), "grp")
+    dealt = dealt.withColumn("cell", F.explode(F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), cell)))
+    dealt = dealt.select("cell", "grp", "size", "place", "low", "high", "earlier", "signature").repartition("cell").sortWithinPartitions("cell")
+    close = dealt.mapInArrow(_close(percent, nearest), "grp_a bigint, grp_b bigint, gap bigint")
+    inside = groups.where("low < high").select(F.col("grp").alias("grp_a"), F.col("grp").alias("grp_b"))
+    others = placed
+    if nearest:  # one other group for each, and one member of that
+        close = close.groupBy("grp_a").agg(F.min(F.struct("gap", "grp_b")).alias("best")).select("grp_a", F.col("best.grp_b").alias("grp_b"))
+        others = placed.groupBy("grp").agg(F.min(F.struct("component", "node")).alias("m")).select("grp", "m.node", "m.component")
+    ends = [
+        side.select(F.col("grp").alias(f"grp_{x}"), F.col("node").alias(x), F.col("component").alias(f"at_{x}"))
+        for x, side in (("a", placed), ("b", others))
+    ]
+    met = close.select("grp_a", "grp_b").unionByName(inside).distinct().join(ends[0], "grp_a").join(ends[1], "grp_b").where("at_a <> at_b")
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def link(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """(row, doc_id, n_shingles, component_id, class) for every document.
 
@@ -304,30 +348,12 @@ def link(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: i
     prefixes = rows.select("text").mapInArrow(_prefixes(rank, percent), PREFIXES)
     meeting = saved(prefixes.repartition("token").sortWithinPartitions("token").mapInArrow(_meeting, PREFIXES))
 
-    placed = meeting.where("node is not null").dropDuplicates(["node"]).join(joined, "node", "left")
-    placed = saved(placed.select("node", "grp", "signature", F.coalesce("component", "node").alias("component")))
-    groups = placed.groupBy("grp").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.when(F.count(F.lit(1)) == 1, F.first("signature")).alias("signature"),
-    )
-    posted = meeting.where("node is null").select("token", "grp", "size", "place").distinct()
-    posted = saved(posted.join(groups.select("grp", "low", "high"), "grp"))
-    tokens = posted.groupBy("token").agg(F.min("low").alias("l"), F.max("high").alias("h"), F.count(F.lit(1)).alias("n"))
-    tokens = tokens.where("l < h").select("token", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    # Each block of a token's groups meets each other block in a cell.
-    own, cell = F.pmod(F.xxhash64("grp"), F.col("blocks")), lambda x: F.xxhash64("token", F.least("own", x), F.greatest("own", x))
-    before = Window.partitionBy("grp").orderBy("place")
-    earlier = F.array(*[F.lag("token", k, -1).over(before) for k in range(1, EARLIER + 1)])
-    dealt = posted.join(tokens, "token").withColumn("own", own).withColumn("earlier", earlier).join(groups.select("grp", "signature"), "grp")
-    dealt = dealt.withColumn("cell", F.explode(F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), cell)))
-    dealt = dealt.select("cell", "grp", "size", "place", "low", "high", "earlier", "signature").repartition("cell").sortWithinPartitions("cell")
-    close = dealt.mapInArrow(_close(percent), "grp_a bigint, grp_b bigint")
-    inside = groups.where("low < high").select(F.col("grp").alias("grp_a"), F.col("grp").alias("grp_b"))
-    ends = [placed.select(F.col("grp").alias(f"grp_{x}"), F.col("node").alias(x), F.col("component").alias(f"at_{x}")) for x in "ab"]
-    met = close.unionByName(inside).distinct().join(ends[0], "grp_a").join(ends[1], "grp_b").where("at_a <> at_b")
-    more = saved(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    if more.limit(1).count():
-        joined = components(found.unionByName(_alike(more, rows, nodes, percent)))
+    for nearest in (True, False):
+        more = saved(_candidates(meeting, joined, percent, nearest))
+        if not more.limit(1).count():
+            break
+        found = saved(found.unionByName(_alike(more, rows, nodes, percent)))
+        joined = components(found)
 
     in_classes = members.join(joined, "node", "left").withColumn("class", F.coalesce("component", "node"))
     names = in_classes.where("size > 0").groupBy("class").agg(F.min("doc_id").alias("smallest"))
