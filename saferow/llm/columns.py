@@ -36,9 +36,16 @@ def word_count(text: Column) -> Column:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """`df` written once to the shared checkpoint folder, so later steps never recompute it."""
+    """`df` written once to the shared checkpoint folder, so later steps never recompute it.
+
+    Spark deletes the shuffle files of earlier steps when the driver's JVM collects
+    garbage. Jobs of many short steps would fill disks long before that happens by
+    itself, so it is asked for here.
+    """
     work_dir(df.sparkSession)
-    return df.checkpoint()
+    written = df.checkpoint()
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return written
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
