@@ -216,7 +216,7 @@ def _close(percent: int, nearest: bool):
             known = np.asarray(rows["signature"].is_valid())
             filled = rows["signature"].fill_null(bytes(8 * SIGNATURE_WORDS)).to_pylist()
             signature = np.frombuffer(b"".join(filled), dtype=np.uint64).reshape(-1, SIGNATURE_WORDS)
-            earlier = np.asarray(rows["earlier"].combine_chunks().flatten()).reshape(-1, EARLIER)
+            earlier = None if nearest else np.asarray(rows["earlier"].combine_chunks().flatten()).reshape(-1, EARLIER)
             new = _runs(np.asarray(rows["cell"]))
             end = np.repeat(np.append(new[1:], len(group)), np.diff(np.append(new, len(group))))
             best, other = np.full(len(group), np.iinfo(np.int64).max), np.full(len(group), -1)
@@ -259,7 +259,7 @@ def _alike(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, percent: int) ->
     """Of pairs (a, b) of nodes, those whose sets reach the threshold."""
     asked = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "row"), "node").select("row"))
     texts = lookup_join(rows.select("row", "text"), asked, ["row"], "left_semi")
-    sets = saved(texts.select("text").mapInArrow(_sets, "node bigint, tokens array<bigint>").dropDuplicates(["node"]))
+    sets = texts.select("text").mapInArrow(_sets, "node bigint, tokens array<bigint>").dropDuplicates(["node"])
     left, right = (sets.select(F.col("node").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in "ab")
     both = pairs.join(right, "b").join(left, "a")
     shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
@@ -298,11 +298,13 @@ def _candidates(meeting: DataFrame, joined: DataFrame, percent: int, nearest: bo
     tokens = tokens.where("l < h").select("token", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     # Each block of a token's groups meets each other block in a cell.
     own, cell = F.pmod(F.xxhash64("grp"), F.col("blocks")), lambda x: F.xxhash64("token", F.least("own", x), F.greatest("own", x))
-    before = Window.partitionBy("grp").orderBy("place")
-    earlier = F.array(*[F.lag("token", k, -1).over(before) for k in range(1, EARLIER + 1)])
-    dealt = posted.join(tokens, "token").withColumn("own", own).withColumn("earlier", earlier).join(groups.select("grp", "signature"), "grp")
+    dealt = posted.join(tokens, "token").withColumn("own", own)
+    if not nearest:
+        before = Window.partitionBy("grp").orderBy("place")
+        dealt = dealt.withColumn("earlier", F.array(*[F.lag("token", k, -1).over(before) for k in range(1, EARLIER + 1)]))
+    dealt = dealt.join(groups.select("grp", "signature"), "grp")
     dealt = dealt.withColumn("cell", F.explode(F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), cell)))
-    dealt = dealt.select("cell", "grp", "size", "place", "low", "high", "earlier", "signature").repartition("cell").sortWithinPartitions("cell")
+    dealt = dealt.drop("token", "own", "blocks").repartition("cell").sortWithinPartitions("cell")
     close = dealt.mapInArrow(_close(percent, nearest), "grp_a bigint, grp_b bigint, gap bigint")
     inside = groups.where("low < high").select(F.col("grp").alias("grp_a"), F.col("grp").alias("grp_b"))
     others = placed
