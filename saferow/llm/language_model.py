@@ -1,24 +1,25 @@
 """Score texts with prediction by partial matching (PPM), trained on the corpus.
 
-The model predicts each byte from the bytes before it. Contexts form a trie:
-for every context it holds how often each byte followed. The longest known
+The model predicts each byte from the `ORDER` bytes before it, over blanks into
+the words before. For every context it holds how often each byte followed. The longest known
 context predicts first; a byte that never followed there costs an escape, whose
 chance is half the number of distinct bytes seen there against all counts (method D),
 and passes to the context that is one byte shorter, with the bytes already
 ruled out excluded. What no context knows is spread evenly.
 
-A context reaches back up to `ORDER` bytes, to the blank before the word at
-most. A word's code length is then the same wherever it stands, so the trie is
-grown from the table of distinct words with their counts, and each distinct word
-of the corpus is coded once. A context is kept when at least one in `CONTEXT_SHARE` of
-all training bytes follows it, which bounds the trie at every size of corpus.
+Nothing that was seen is left out, so the counts grow with the corpus and no
+task holds all of them. Texts are dealt into blocks of bounded size. A block
+sends each distinct run of a context and its byte once, with its count, to the part that
+belongs to the three bytes before the last. That part has all counts of the contexts of three
+bytes and more that end so; the shorter ones are few, and every task knows them. It
+prices the runs and sends the prices back to the blocks, which add them up for each text.
 
 Texts come in several languages, so each language (any grouping of the training
-texts) with a fair share of all words has a trie of its own, and the rest share
-one. A text's probability is the mean over the tries, weighted by their shares
+texts) with a fair share of all words has counts of its own, and the rest share
+them. A text's probability is the mean over these families, weighted by their shares
 of the training words; the grouping of the scored text is not looked at.
 
-Beside the model stands a plain estimate from word counts. Codes and counts of
+Beside the model stands a plain estimate from word counts. Counts of
 frequent words (at least one in `WORD_SHARE` of all, so a bounded number) go to
 every task; all other words are joined to the table of words.
 
@@ -39,10 +40,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saferow.llm.columns import saved
-from saferow.llm.wordarrays import lists, pieces
+from saferow.llm.wordarrays import lists, mixed, pieces
 
-ORDER = 6
-CONTEXT_SHARE = 1 << 18
+ORDER = 7  # with the byte that follows, a context fills 64 bits
+SHORT = 2  # contexts of so many bytes at most are known to every task
+PARTS = 1 << 8
+BLOCK_BYTES = 24_000_000
 GROUP_SHARE = 1 << 5  # a group with at least one in so many training words has its own trie
 WORD_SHARE = 1 << 21
 WORDS_AT_ONCE = 400_000
@@ -53,24 +56,45 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def coded(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word, symbol and context of each byte to be coded.
+def runs(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte to be coded with the `ORDER` bytes before it (the byte lowest, then the nearest), and where each text's begin.
 
-    A context holds its bytes, the nearest lowest, below a byte of its length.
-    A word's symbols are its bytes and a blank; the end is one symbol of its own.
+    Before a text stand ends, which no text has inside.
     """
-    raw = np.frombuffer(b"".join(b" " + (w if w == END else w + b" ") for w in words), dtype=np.uint8)
-    length = np.array([2 if w == END else len(w) + 2 for w in words], dtype=np.int64)
+    start = END * ORDER
+    joined = [b" ".join(x) for x in texts]
+    raw = np.frombuffer(start + start.join(joined), dtype=np.uint8).astype(np.uint64)
+    for size in (1, 2, 4):
+        raw[size:] |= raw[:-size] << np.uint64(8 * size)
+    length = np.array([len(x) for x in joined], dtype=np.int64)
     first = np.cumsum(length) - length
-    word = np.repeat(np.arange(len(words)), length)
-    place = np.arange(len(raw)) - first[word]
-    context = np.zeros(len(raw), dtype=np.uint64)
-    for back in range(1, ORDER + 1):
-        there = place >= back
-        context[there] |= raw[np.flatnonzero(there) - back].astype(np.uint64) << np.uint64(8 * (back - 1))
-    context |= np.minimum(place, ORDER).astype(np.uint64) << np.uint64(56)
-    symbol = place > 0
-    return word[symbol], raw[symbol], context[symbol]
+    coded = np.ones(len(raw), dtype=bool)
+    coded[((first + ORDER * np.arange(len(texts)))[:, None] + np.arange(ORDER)).ravel()] = False
+    return raw[coded], first
+
+
+def context_of(run: np.ndarray, length: int = ORDER) -> np.ndarray:
+    """The context of a run: its bytes, the nearest lowest, below a byte of its length."""
+    return (run >> np.uint64(8)) | np.uint64(length << 56)
+
+
+def counted_runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of a sorted array, and how often each occurs."""
+    new = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(ordered) else np.zeros(0, np.int64)
+    return ordered[new], np.diff(new, append=len(ordered))
+
+
+def levels(run: np.ndarray, n: np.ndarray, longest: int, shortest: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """(length, runs, counts) of the contexts of each length, from the shortest on, given those of the longest."""
+    found = []
+    for length in range(longest, shortest - 1, -1):
+        run = run & np.uint64((1 << 8 * (length + 1)) - 1)
+        order = np.argsort(run, kind="stable")
+        run, n = run[order], n[order]
+        new = np.flatnonzero(np.concatenate(([True], run[1:] != run[:-1]))) if len(run) else np.zeros(0, np.int64)
+        run, n = run[new], np.add.reduceat(n, new) if len(new) else n
+        found.append((length, run, n))
+    return found[::-1]
 
 
 def shorter(context: np.ndarray) -> np.ndarray:
@@ -128,14 +152,41 @@ class Trie:
         return result
 
 
-def word_codes(tries: list[Trie], words: list[bytes]) -> np.ndarray:
-    """Log10 probability of each word (row) by each trie; equal symbols in equal contexts are looked up once."""
-    word, symbol, context = coded(words)
-    # The six bytes of a context leave one free below its length.
-    pairs, which = np.unique(context | (symbol.astype(np.uint64) << np.uint64(48)), return_inverse=True)
-    symbol, context = (pairs >> np.uint64(48) & np.uint64(255)).astype(np.int64), pairs & ~np.uint64(255 << 48)
-    costs = [trie.log10(symbol, context) if len(trie.context) else np.full(len(pairs), -np.log10(256)) for trie in tries]
-    return np.column_stack([np.bincount(word, cost[which], len(words)) for cost in costs])
+def trie_of(found: list[tuple[int, np.ndarray, np.ndarray]]) -> Trie:
+    """The trie of contexts given by length, from the shortest on."""
+    context = np.concatenate([context_of(run, length) for length, run, _ in found])
+    symbol = np.concatenate([run & np.uint64(255) for _, run, _ in found]).astype(np.int64)
+    new = np.concatenate(([True], context[1:] != context[:-1]))
+    return Trie(context[new], (np.cumsum(new) - 1) * 256 + symbol, np.concatenate([n for *_, n in found]))
+
+
+class Places:
+    """Positions of keys in an array of distinct keys that has them all."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.keys, self.bits = keys, (2 * len(keys)).bit_length()
+        self.table = np.full(1 << self.bits, -1, dtype=np.int32)
+        left, at = np.arange(len(keys), dtype=np.int32), self._home(keys)
+        while len(left):
+            free = self.table[at] < 0
+            self.table[at[free]] = left[free]
+            on = self.table[at] != left
+            left, at = left[on], (at[on] + 1) % len(self.table)
+
+    def _home(self, keys: np.ndarray) -> np.ndarray:
+        return (mixed(keys) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        at = self._home(keys)
+        found = self.table[at]
+        left = np.flatnonzero(self.keys[found] != keys)
+        at = at[left]
+        while len(left):
+            at = (at + 1) % len(self.table)
+            found[left] = self.table[at]
+            on = self.keys[found[left]] != keys[left]
+            left, at = left[on], at[on]
+        return found
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,86 +207,96 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from table(counts)
 
 
-def _joined(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in fewer batches, of about `rows` rows."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(x.num_rows for x in held) >= rows:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(family, context, byte, n) of the words of a table, for contexts of every length."""
-    for batch in _joined(batches, WORDS_AT_ONCE):
-        word, symbol, context = coded(batch.column(1).to_pylist())
-        n, family = np.asarray(batch.column(2))[word], np.asarray(batch.column(0))[word]
-        while len(context):
-            order = np.lexsort((symbol, context, family))
-            f, c, s = family[order], context[order], symbol[order]
-            new = np.flatnonzero(np.concatenate(([True], (f[1:] != f[:-1]) | (c[1:] != c[:-1]) | (s[1:] != s[:-1]))))
-            columns = [f[new], c[new].astype(np.int64), s[new].astype(np.int32), np.add.reduceat(n[order], new)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["family", "context", "byte", "n"])
-            on = context > 0
-            family, symbol, n, context = family[on], symbol[on], n[on], shorter(context[on])
-
-
-def train(words: DataFrame) -> list[tuple[float, Trie]]:
-    """Share of the training words, and trie, of each family in (family, word, n).
-
-    Of the contexts, only those above the bound reach the driver.
-    """
-    sizes = words.groupBy("family").agg(F.sum("n").alias("n"))
-    total = sizes.agg(F.sum("n")).first()[0] or 0
-    large = [r["family"] for r in sizes.where(F.col("n") >= total / GROUP_SHARE).orderBy("family").collect()]
-    place = F.coalesce(F.array_position(F.array(*map(F.lit, large)), F.col("family")), F.lit(0)) if large else F.lit(0)
-    placed = words.select(place.cast("int").alias("family"), "word", "n")
-    keys = ["family", "context"]
-    grown = saved(
-        placed.mapInArrow(_count_contexts, "family int, context bigint, byte int, n bigint")
-        .groupBy(*keys, "byte")
-        .agg(F.sum("n").alias("n"))
-    )
-    totals = grown.groupBy(*keys).agg(F.sum("n").alias("total"))
-    least = (totals.where("context = 0").agg(F.sum("total")).first()[0] or 0) / CONTEXT_SHARE
-    kept = grown.join(totals.where(F.col("total") >= least), keys).select(*keys, "byte", "n").toArrow()
-    family, context, byte, n = (np.asarray(kept.column(c)) for c in ("family", "context", "byte", "n"))
-    shares = {r["family"]: r["n"] / total for r in placed.groupBy("family").agg(F.sum("n").alias("n")).collect()}
-    found = []
-    for k, share in sorted(shares.items()):
-        own = family == k
-        contexts, at = np.unique(context[own].astype(np.uint64), return_inverse=True)
-        entry = at * 256 + byte[own]
-        order = np.argsort(entry)
-        found.append((share, Trie(contexts, entry[order], n[own][order])))
-    return found or [(1.0, Trie(*(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64))))]
+def _count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(family, run, n) of the contexts of `SHORT` bytes in the texts of a task."""
+    held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for piece in pieces(batches, "text"):
+        families = np.asarray(piece.column(1))
+        for family in np.unique(families).tolist():
+            texts = piece.column(0).filter(pa.array(families == family)).cast(pa.binary()).to_pylist()
+            run, n = counted_runs(np.sort((runs([tokens(x) for x in texts])[0] & np.uint64((1 << 8 * (SHORT + 1)) - 1)).astype(np.uint32)))
+            before = held.get(family, (run[:0], n[:0]))
+            ((_, *held[family]),) = levels(np.concatenate((before[0], run)).astype(np.uint64), np.concatenate((before[1], n)), SHORT, SHORT)
+    for family, (run, n) in held.items():
+        columns = [pa.array(np.full(len(run), family), pa.int32()), pa.array(run.astype(np.int64)), pa.array(n, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["family", "run", "n"])
 
 
-def _code_words(sent):
-    """Tasks that add each word's log10 probability by each trie."""
+def packed(values: np.ndarray) -> bytes:
+    """The first bytes of all rows, then the second bytes and so on: shuffles compress these well where neighbours are alike."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tries = [Trie(*x) for x in sent.value]
-        for batch in _joined(batches, WORDS_AT_ONCE):
-            words = batch.column(0).to_pylist()
-            listed = lists(word_codes(tries, words).ravel(), np.full(len(words), len(tries)), pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, listed], names=["word", "trained", "n", "codes"])
 
-    return scan
+def unpacked(raw: bytes, kind: type, columns: int = 1) -> np.ndarray:
+    """Rows of so many columns from `packed` bytes."""
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(columns * np.dtype(kind).itemsize, -1).T).view(kind)
 
 
-def _add_up(sent):
-    """Tasks that give each text its tokens, the sums over its frequent words, and its other words."""
+def _block_runs(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct runs of a block's texts by part, their counts, and where each part begins.
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    In a part, runs with the same last bytes are neighbours, as they often have the same price.
+    """
+    found = []
+    for piece in pieces(block.select(["text"]).to_batches(), "text"):
+        found.append(runs([tokens(x) for x in piece.column(0).cast(pa.binary()).to_pylist()])[0])
+    together = np.concatenate(found)
+    del found
+    together.byteswap(inplace=True).sort()
+    run, n = counted_runs(together)
+    run = run.byteswap()
+    near = (run >> np.uint64(8)) & np.uint64((1 << 8 * (SHORT + 1)) - 1)
+    part = (mixed(near) % np.uint64(PARTS)).astype(np.uint16)
+    order = np.argsort(part, kind="stable")
+    return run[order], n[order], np.searchsorted(part[order], np.arange(PARTS + 1))
+
+
+def _send_runs(block: pa.Table) -> pa.Table:
+    """(part, block, family, runs, counts) of a block's distinct runs; -1 is the family of texts that don't train."""
+    run, n, first = _block_runs(block)
+    parts = np.flatnonzero(np.diff(first))
+    family = block["place"][0].as_py() if block["train"][0].as_py() else -1
+    cut = lambda values: pa.array([packed(values[first[p] : first[p + 1]]) for p in parts], pa.binary())
+    columns = [pa.array(parts, pa.int32()), pa.array([block["block"][0].as_py()] * len(parts), pa.int64())]
+    columns += [pa.array([family] * len(parts), pa.int32()), cut(run), cut(n.astype(np.uint32))]
+    return pa.Table.from_arrays(columns, names=["part", "block", "family", "runs", "counts"])
+
+
+def _price_runs(sent, families: int):
+    """A part's function that gives each block the log10 probabilities of its runs, in their order, by each family."""
+
+    def price(part: pa.Table) -> pa.Table:
+        asked = [unpacked(x, np.uint64).ravel() for x in part["runs"].to_pylist()]
+        counts = [unpacked(x, np.uint32).ravel() for x in part["counts"].to_pylist()]
+        trained_by, run = part["family"].to_pylist(), counted_runs(np.sort(np.concatenate(asked)))[0]
+        places = [np.searchsorted(run, x) for x in asked]
+        symbol, context = (run & np.uint64(255)).astype(np.int64), context_of(run)
+        prices = np.full((len(run), families), -np.log10(256), dtype=np.float32)
+        for column, (k, short) in enumerate(sent.value.items()):
+            n = np.zeros(len(run), dtype=np.int64)
+            for at, count, family in zip(places, counts, trained_by):
+                if family == k:
+                    n[at] += count
+            seen = n > 0
+            prices[:, column] = trie_of(short + levels(run[seen], n[seen], ORDER, SHORT + 1)).log10(symbol, context)
+        columns = [part["block"], part["part"], pa.array([packed(prices[at]) for at in places], pa.binary())]
+        return pa.Table.from_arrays(columns, names=["block", "part", "prices"])
+
+    return price
+
+
+def _add_up(sent, families: int):
+    """A block's function that gives each text its tokens, the sums over its frequent words, its other words, and its score by each family."""
+
+    def add(block: pa.Table, priced: pa.Table) -> pa.Table:
         frequent, table = sent.value
         place = dict(zip(frequent, range(1, len(frequent) + 1)))
         place_of = lambda w: place.get(w, 0)
         table = np.vstack((np.zeros(table.shape[1]), table))  # the first row is for words that aren't listed
-        for piece in pieces(batches, "text"):
+        known = Places(_block_runs(block)[0])
+        prices = np.concatenate([unpacked(x, np.float32, families) for x in priced.sort_by("part")["prices"].to_pylist()])
+        found = []
+        for piece in pieces(block.select(["doc_id", "text", "train"]).to_batches(), "text"):
             texts = [tokens(x) for x in piece.column(1).cast(pa.binary()).to_pylist()]
             n = np.array([len(x) for x in texts])
             words = list(chain.from_iterable(texts))
@@ -243,13 +304,15 @@ def _add_up(sent):
             sums = np.add.reduceat(table[at], first, axis=0)
             rest = np.flatnonzero(at == 0)
             n_rest = np.add.reduceat(at == 0, first, dtype=np.int64)
-            listed = lists(sums.ravel(), np.full(len(n), table.shape[1]), pa.float64())
+            run, begin = runs(texts)
+            scores = np.add.reduceat(prices[known.of(run)], begin, axis=0, dtype=np.float64)
+            listed = [lists(x.ravel(), np.full(len(n), x.shape[1]), pa.float64()) for x in (sums, scores)]
             others = lists([words[k] for k in rest], n_rest, pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [piece.column(0), piece.column(2), pa.array(n), listed, others], names=["doc_id", "train", "n_tokens", "sums", "others"]
-            )
+            columns = [piece.column(0), piece.column(2), pa.array(n), listed[0], others, listed[1]]
+            found.append(pa.RecordBatch.from_arrays(columns, names=["doc_id", "train", "n_tokens", "sums", "others", "by_family"]))
+        return pa.Table.from_batches(found)
 
-    return scan
+    return add
 
 
 def score(docs: DataFrame, train_on: Column, doc_id: str = "doc_id", text: str = "text", family: str = "lang") -> DataFrame:
@@ -260,8 +323,8 @@ def score(docs: DataFrame, train_on: Column, doc_id: str = "doc_id", text: str =
     each token the log10 of (count + 0.5) / (all + 0.5 * (distinct + 1)).
     """
     train_on = F.coalesce(train_on, F.lit(False))
-    columns = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), train_on.alias("train"))
-    taught = docs.select(F.col(text).alias("text"), F.when(train_on, F.coalesce(F.col(family).cast("string"), F.lit(""))).alias("family"))
+    group = F.coalesce(F.col(family).cast("string"), F.lit(""))
+    taught = docs.select(F.col(text).alias("text"), F.when(train_on, group).alias("family"))
     counted = saved(
         taught.mapInArrow(_count_words, "family string, word binary, n bigint").groupBy("family", "word").agg(F.sum("n").alias("n"))
     )
@@ -269,31 +332,51 @@ def score(docs: DataFrame, train_on: Column, doc_id: str = "doc_id", text: str =
     words = saved(counted.groupBy("word").agg(trained.alias("trained"), F.sum("n").alias("n")))
     sums = words.agg(F.sum("trained"), F.count_if(F.col("trained") > 0), F.sum("n")).first()
     trained, distinct, total = (int(x or 0) for x in sums)
-    model = train(counted.where("family is not null"))
-    spark, shares = docs.sparkSession, [share for share, _ in model]
-    tries = spark.sparkContext.broadcast([(trie.context, trie.entry, trie.count) for _, trie in model])
-    codes = words.mapInArrow(_code_words(tries), "word binary, trained bigint, n bigint, codes array<double>")
-    # What a word adds to a text: 1 if it is known, its part of the plain estimate, and its code by each trie.
-    parts = F.concat(F.array((F.col("trained") > 0).cast("double"), F.log10(F.col("trained") + 0.5)), "codes").alias("parts")
-    listed = saved(codes.select("word", (F.col("n") >= total / WORD_SHARE).alias("frequent"), parts))
 
+    # Large families have places from 1 on, the others share place 0.
+    sizes = counted.where("family is not null").groupBy("family").agg(F.sum("n").alias("n"))
+    large = {r["family"]: r["n"] for r in sizes.where(F.col("n") >= trained / GROUP_SHARE).orderBy("family").collect()}
+    place = (F.coalesce(F.array_position(F.array(*map(F.lit, large)), group), F.lit(0)) if large else F.lit(0)).cast("int")
+    shares = [(trained - sum(large.values())) / max(trained, 1), *(n / trained for n in large.values())]
+    columns = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), train_on.alias("train"), place.alias("place"))
+    short = columns.where("train").select("text", "place").mapInArrow(_count_short, "family int, run bigint, n bigint")
+    short = short.groupBy("family", "run").agg(F.sum("n").alias("n")).toArrow()
+    of, run, n = (np.asarray(short.column(c)) for c in ("family", "run", "n"))
+    spark = docs.sparkSession
+    shortest = {int(k): levels(run[of == k].astype(np.uint64), n[of == k], SHORT, 0) for k in np.unique(of)}
+    families = max(len(shortest), 1)
+
+    # A block has texts of one place, which all train or all don't.
+    kind = F.col("place") * 2 + F.col("train").cast("int")
+    held = {r["kind"]: r["size"] or 0 for r in columns.groupBy(kind.alias("kind")).agg(F.sum(F.octet_length("text")).alias("size")).collect()}
+    blocks = F.array(*[F.lit(held.get(k, 0) // BLOCK_BYTES + 1) for k in range(2 * len(shares))])
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.get(blocks, kind)) * (2 * len(shares)) + kind
+    dealt = columns.withColumn("block", block.cast("bigint")).repartition("block")
+    asked = dealt.groupBy("block").applyInArrow(_send_runs, "part int, block bigint, family int, runs binary, counts binary")
+    price = _price_runs(spark.sparkContext.broadcast(shortest), families)
+    priced = asked.groupBy("part").applyInArrow(price, "block bigint, part int, prices binary")
+
+    # What a word adds to a text: 1 if it is known, and its part of the plain estimate.
+    parts = F.array((F.col("trained") > 0).cast("double"), F.log10(F.col("trained") + 0.5)).alias("parts")
+    listed = words.select("word", (F.col("n") >= total / WORD_SHARE).alias("frequent"), parts)
     frequent = listed.where("frequent").select("word", "parts").toArrow().combine_chunks()
-    width = 2 + len(shares)
-    table = np.asarray(frequent["parts"].combine_chunks().flatten()).reshape(-1, width)
-    sent = spark.sparkContext.broadcast((frequent["word"].to_pylist(), table))
-    kind = columns.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, train boolean, n_tokens bigint, sums array<double>, others array<binary>"
-    texts = saved(columns.mapInArrow(_add_up(sent), schema)).withColumn("row", F.monotonically_increasing_id())
+    table = np.asarray(frequent["parts"].combine_chunks().flatten()).reshape(-1, 2)
+    add = _add_up(spark.sparkContext.broadcast((frequent["word"].to_pylist(), table)), families)
+    id_type = columns.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, train boolean, n_tokens bigint, sums array<double>, others array<binary>, by_family array<double>"
+    texts = saved(dealt.groupBy("block").cogroup(priced.groupBy("block")).applyInArrow(add, schema))
+    texts = texts.withColumn("row", F.monotonically_increasing_id())
 
     rare = texts.select("row", F.explode("others").alias("word")).join(listed.where("not frequent"), "word")
-    added = rare.groupBy("row").agg(F.array(*[F.sum(F.col("parts")[k]) for k in range(width)]).alias("added"))
+    added = rare.groupBy("row").agg(F.array(*[F.sum(F.col("parts")[k]) for k in range(2)]).alias("added"))
     whole = texts.drop("others").join(added, "row", "left")
-    part = [F.col("sums")[k] + F.coalesce(F.col("added")[k], F.lit(0.0)) for k in range(width)]
+    part = [F.col("sums")[k] + F.coalesce(F.col("added")[k], F.lit(0.0)) for k in range(2)]
     spread = float(np.log10(trained + 0.5 * (distinct + 1)))
-    by_trie = F.array(*[part[2 + k] + float(np.log10(share)) for k, share in enumerate(shares)])
-    best = F.array_max("by_trie")
-    mean = best + F.log10(F.aggregate(F.transform("by_trie", lambda x: F.pow(F.lit(10.0), x - best)), F.lit(0.0), lambda a, x: a + x))
-    return whole.withColumn("by_trie", by_trie).select(
+    weights = [float(np.log10(shares[k])) for k in shortest] or [0.0]
+    by_family = F.array(*[F.col("by_family")[k] + weight for k, weight in enumerate(weights)])
+    best = F.array_max("by_family")
+    mean = best + F.log10(F.aggregate(F.transform("by_family", lambda x: F.pow(F.lit(10.0), x - best)), F.lit(0.0), lambda a, x: a + x))
+    return whole.withColumn("by_family", by_family).select(
         "doc_id", "train", "n_tokens", F.round(part[0]).cast("bigint").alias("n_known"),
         F.lit(trained).cast("bigint").alias("train_tokens"),
         (part[1] - F.col("n_tokens") * spread).alias("base_score"), mean.alias("score"),
