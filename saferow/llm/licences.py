@@ -1,7 +1,7 @@
 """Recognise licence texts by a digest of their canonical form.
 
 The canonical form has lower-case words without punctuation, without copyright
-lines and with one spelling for words that licences write in several ways, so
+lines, without heading lines and with one spelling for words that licences write in several ways, so
 that copies which differ in layout, holder or year get the same digest. The
 digests of whole documents, and of their lines (short notices stand on a line of
 their own), are joined to the digests of known texts.
@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,17 @@ SPELLINGS = {
     "recognise": "recognize", "whilst": "while", "wilful": "willful", "https": "http", "v2.0": "2.0", "v3": "3",
 }
 COPYRIGHT_LINE = re.compile(
-    r"\s*(portions\s+)?(copyright\s*(\(c\)|©|\d{4}|<|\[)|\(c\)\s*\d{4}|©|all rights reserved\W*$)", re.IGNORECASE
+    r"\s*(portions\s+)?(copyright\s*(\(c\)|©|\d{4}|<|\[|\{)|\(c\)\s*\d{4}|©|all rights reserved\W*$)", re.IGNORECASE
+)
+# A line that only names a licence, its version or its home.
+NAMES = (
+    r"(mit|isc|apache|mozilla public|(gnu )?(lesser |library |affero )?general public|"
+    r"((new|revised|modified|simplified) )?(bsd|([23]|two|three)[- ]clause bsd|bsd[- ]([23]|two|three)[- ]clause))"
+)
+HEADING_LINE = re.compile(
+    rf"\W*((the )?{NAMES}( licen[cs]e)?(,? v(ersion )?\d[\d.]*)?( \([\w .-]+\))?"
+    r"|version \d[\d.]*, (\d+ )?[a-z]+ \d{4}|https?://www\.apache\.org/licenses/\S*|creative commons legal code|cc0 1\.0 universal)\W*$",
+    re.IGNORECASE,
 )
 MARKS = re.compile(r"[^\w.-]+|(?<!\w)[.-]+|[.-]+(?!\w)")
 
@@ -63,11 +74,41 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE.""",
 }
+BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+BSD_THIRD = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+"""
+BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+KNOWN_TEXTS |= {"BSD-2-Clause": BSD_START + BSD_END, "BSD-3-Clause": BSD_START + BSD_THIRD + BSD_END}
+# Long texts are files of their own.
+KNOWN_TEXTS |= {
+    x.name.removesuffix(".txt"): x.read_text("utf-8") for x in files("saferow.llm").joinpath("licence_texts").iterdir() if x.name.endswith(".txt")
+}
+TERMS_END = re.compile(r"^\s*END OF TERMS AND CONDITIONS\s*$", re.MULTILINE)
+
+
+def variants(text: str) -> list[str]:
+    """A licence text as it is often copied: whole, without the advice after its terms, or with plain bullets."""
+    end = TERMS_END.search(text)
+    found = [text, text[: end.end()], text[: end.start()]] if end else [text]
+    return found + [re.sub(r"(?m)^\d\. ", "* ", text)] * text.startswith(BSD_START)
 
 
 def canonical(text: str | None) -> str:
     """The words that identify a licence text, joined by one space."""
-    kept = " ".join(x for x in (text or "").split("\n") if not COPYRIGHT_LINE.match(x))
+    kept = " ".join(x for x in (text or "").split("\n") if not COPYRIGHT_LINE.match(x) and not HEADING_LINE.match(x))
     return " ".join(SPELLINGS.get(w, w) for w in MARKS.sub(" ", kept.lower()).split())
 
 
@@ -111,4 +152,5 @@ def licences(
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """(name, text) of the texts this module knows."""
-    return spark.createDataFrame(sorted(KNOWN_TEXTS.items()), "name string, text string")
+    rows = [(name, x) for name, text in sorted(KNOWN_TEXTS.items()) for x in variants(text)]
+    return spark.createDataFrame(rows, "name string, text string")
