@@ -1,8 +1,8 @@
 """Rules that tell prose from junk, by how far a text strays from its language.
 
 A text is compared with references measured on the corpus itself: for each
-language, the average histogram of character classes and the average histogram
-of very common words. The Jensen-Shannon distance to the nearest reference
+language, the average histogram of character classes and, where very common words
+are listed for it, the average histogram of these. The Jensen-Shannon distance to the nearest reference
 decides; short texts are guarded, since a histogram of few characters or words
 says little. Everything is built-in column code.
 
@@ -83,7 +83,7 @@ def shares(counts: Column) -> Column:
     return let(total, lambda t: F.when(t > 0, F.transform(counts, lambda x: x / t)))
 
 
-def distance(p: Column, q: list[float]) -> Column:
+def distance(p: Column, q: Column) -> Column:
     """Jensen-Shannon distance (base 2, so 0 to 1) of a histogram to a fixed one."""
 
     def part(x: Column, y: Column) -> Column:
@@ -91,7 +91,7 @@ def distance(p: Column, q: list[float]) -> Column:
         gain = lambda v: F.when(v > 0, v * F.log2(v / middle)).otherwise(0.0)
         return gain(x) + gain(y)
 
-    terms = F.zip_with(p, F.array(*map(F.lit, q)), part)
+    terms = F.zip_with(p, q, part)
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
 
 
@@ -135,7 +135,8 @@ def _nearest(p: Column, lang_means: list[list[float]]) -> Column:
     """Distance of a histogram of counts to the nearest reference; null without references or counts."""
     if not lang_means:
         return F.lit(None).cast("double")
-    return let(shares(p), lambda x: F.array_min(F.array(*[distance(x, q) for q in lang_means])))
+    means = F.array(*[F.array(*map(F.lit, q)) for q in lang_means])
+    return let(shares(p), lambda x: F.array_min(F.transform(means, lambda q: distance(x, q))))
 
 
 def judge(
@@ -146,8 +147,9 @@ def judge(
     Texts are read once: what is measured on them is stored, gives the
     references (one row for each language reaches the driver) and is then
     compared with them. Each document counts once for its language, so a few
-    very long texts can't bend a reference. A text without a comparable
-    reference (an empty corpus, or a guarded length) is judged by the base rule.
+    very long texts can't bend a reference. Texts are compared by characters if
+    their language has a reference, and by common words if it also has a word
+    list; all others, and those of unknown language, are judged by the base rule.
     """
     vocabulary = sorted({w for ws in limits.languages.values() for w in ws})
     source = F.col(text)
@@ -168,15 +170,14 @@ def judge(
     )
     total = F.aggregate("_characters", F.lit(0), lambda a, x: a + x)
     comparable = {"_characters": total >= limits.min_characters, "common": F.col("n_words") >= limits.min_common_words}
-    known = measured.where(F.col("_lang").isin(list(limits.languages)))
-    for enough in comparable.values():
-        known = known.where(enough)
     size = {"_characters": len(CHARACTER_CLASSES) + 1, "common": len(vocabulary) + 1}
-    histograms = known.select("_lang", *[shares(F.col(c)).alias(c) for c in size])
-    means = [F.array(*[F.avg(F.col(c)[k]) for k in range(n)]).alias(c) for c, n in size.items()]
-    references = histograms.groupBy("_lang").agg(*means).orderBy("_lang").collect()
+    listed = F.col("_lang").isin(list(limits.languages))
+    fit = {"_characters": comparable["_characters"] & F.col("_lang").isNotNull(), "common": comparable["common"] & listed}
+    histograms = measured.select("_lang", *[F.when(fit[c], shares(F.col(c))).alias(c) for c in size])
+    means = [F.when(F.count(c) > 0, F.array(*[F.avg(F.col(c)[k]) for k in range(n)])).alias(c) for c, n in size.items()]
+    references = histograms.where("_lang is not null").groupBy("_lang").agg(*means).orderBy("_lang").collect()
 
-    away = {c: F.when(comparable[c], _nearest(F.col(c), [list(r[c]) for r in references])) for c in size}
+    away = {c: F.when(fit[c], _nearest(F.col(c), [list(r[c]) for r in references if r[c]])) for c in size}
     by_chance = lambda length: 1 / F.sqrt(F.greatest(length, F.lit(1)))
     compared = measured.withColumns({"character_distance": away["_characters"], "word_distance": away["common"]})
     strange = (
