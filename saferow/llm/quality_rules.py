@@ -27,6 +27,7 @@ COMMON_WORDS = {
     "de": ["der", "die", "und", "das", "von", "den", "nicht", "mit", "ein", "zu"],
     "es": ["el", "la", "de", "que", "y", "en", "los", "un", "se", "del"],
 }
+PUNCTUATION = ".,;:!?'\"()"  # not part of a common word
 SYMBOLS = "#*$%&|<>"
 # Characters outside every listed class count as letters in lower case.
 CHARACTER_CLASSES = {
@@ -47,7 +48,7 @@ class Limits:
     max_repeat_percent: int = 20  # a larger share of words in repeated five-word windows fails
     # Largest distances to the nearest reference. A histogram of n items strays by chance, so 1/sqrt(n) is allowed on top.
     characters: float = 0.18
-    common_words: float = 0.18
+    common_words: float = 0.20
     min_characters: int = 80  # shorter texts are not compared by characters
     min_common_words: int = 60  # texts with fewer words are not compared by common words
     languages: dict[str, list[str]] = field(default_factory=lambda: COMMON_WORDS)
@@ -67,12 +68,12 @@ def character_counts(text: Column) -> Column:
     )
 
 
-def common_word_counts(of: Column, vocabulary: list[str]) -> Column:
-    """How often each word of the vocabulary occurs in an array of words, with all other words last."""
+def common_word_counts(of: Column, n_words: Column, vocabulary: list[str]) -> Column:
+    """How often each word of the vocabulary occurs in an array of bare words, with the rest of `n_words` last."""
     return let(
         F.filter(of, lambda w: w.isin(vocabulary)),
         lambda hits: F.array(
-            *[F.size(hits) - F.size(F.array_remove(hits, word)) for word in vocabulary], F.size(of) - F.size(hits)
+            *[F.size(hits) - F.size(F.array_remove(hits, word)) for word in vocabulary], n_words - F.size(hits)
         ),
     )
 
@@ -153,12 +154,13 @@ def judge(
     """
     vocabulary = sorted({w for ws in limits.languages.values() for w in ws})
     source = F.col(text)
+    bare = words(F.regexp_replace(F.lower(source), f"[{PUNCTUATION}]+", ""))
     of_words = let(
         words(source),
         lambda w: F.struct(
             F.size(w).cast("bigint").alias("n_words"),
             repeated_window_words(w).cast("bigint").alias("n_repeat_words"),
-            common_word_counts(w, vocabulary).alias("common"),
+            common_word_counts(bare, F.size(w), vocabulary).alias("common"),
         ),
     )
     kept = [F.col(c) for c in keep]
