@@ -1,15 +1,14 @@
-"""Remove passages that an earlier document already holds, by relative Lempel-Ziv parsing.
+"""Remove passages that an earlier document already holds, by joining hashes of blocks and windows.
 
-Every document is parsed against all documents with smaller ids: it is cut into
-factors, each as long a run of words as the reference holds too. A passage of
-`width` words or more that lies in a factor is a duplicate.
+A word is a duplicate if it lies in a window of `width` words that a document
+with a smaller id holds too.
 
-The reference is indexed by blocks. Anchors are words chosen by content: of each
+Texts are indexed by blocks. Anchors are words chosen by content: of each
 `width - ANCHOR + 1` consecutive runs of ANCHOR words, the one with the smallest
 hash. Equal passages of `width` words hence share an anchor. The block of an anchor holds all
 windows of `width` words whose first anchor it is, about twenty of them. Most of
-a long factor is found by whole blocks: if a smaller id holds an equal block, all
-its windows are duplicates. At the boundaries of factors, where a block as a
+a long passage is found by whole blocks: if a smaller id holds an equal block, all
+its windows are duplicates. At the ends of passages, where a block as a
 whole is new but its anchor isn't, the single windows are looked up.
 
 Ids order the documents; null ids come last. Rows that share an id are of one
