@@ -25,7 +25,10 @@ from saferow.llm.wordarrays import pieces
 
 @dataclass(frozen=True)
 class Rule:
-    """`lead`, then at least `least` characters of the class `run`; `sight` of them make the automaton report the text."""
+    """`lead`, then at least `least` characters of the class `run`; `sight` of them make the automaton report the text.
+
+    A finding also covers `rest` where that follows; only the rule's own expression reads it, so it may span lines.
+    """
 
     kind: str
     lead: str
@@ -33,16 +36,19 @@ class Rule:
     least: int
     ignore_case: bool = False
     sight: int | None = None
+    rest: str = ""
 
     def expression(self) -> re.Pattern[str]:
-        return re.compile(f"{self.lead}({self.run}+)", re.ASCII | re.IGNORECASE * self.ignore_case)
+        return re.compile(f"{self.lead}({self.run}+)(?:{self.rest})?", re.ASCII | re.IGNORECASE * self.ignore_case)
 
 
+# The lines of a key up to its last one; five hyphens stand only there.
+KEY_BODY = r"[^-]*+(?:-{1,4}+[^-]++)*+-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----"
 RULES = (
     Rule("assign", r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?", "[A-Za-z0-9+/_.=-]", 6, True),
     Rule("access", "AKIA", "[A-Z0-9]", 16, sight=1),
     Rule("hex", "", "[0-9a-f]", 24),
-    Rule("private_key", r"-----BEGIN\x20[A-Z\x20]*PRIVATE\x20KEY", "-", 5, sight=1),
+    Rule("private_key", r"-----BEGIN\x20[A-Z\x20]*PRIVATE\x20KEY", "-", 5, sight=1, rest=KEY_BODY),
     Rule("github", "gh[opsu]_", "[A-Za-z0-9]", 36, sight=1),
     Rule("slack", "xox[abprs]-", "[A-Za-z0-9-]", 10, sight=1),
 )
