@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saferow.llm import credentials, decontamination, language_model, licences, mixing, quality_model, quality_rules, sharding, similarity_join, substring_dedup
+from saferow.llm import (
+    credentials, decontamination, language_model, licences, middle_filling, mixing, packing, quality_model, quality_rules,
+    repetition, sharding, similarity_join, substring_dedup,
+)
 from saferow.llm.columns import documents, saved, word_count
 
 
@@ -93,3 +98,47 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return similarity_join.link(documents(spark, folder)).select("doc_id", "n_shingles", "component_id")
+
+
+def packed_sequences(spark: SparkSession, folder: str, ranks: str | None = None, size: int = 1024) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens.
+
+    `ranks` is a tokenizer's rank file, by default the one for English in the folder that TOKENIZER_DIR names.
+    """
+    ranks = ranks or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    parts = packing.tokenised(documents(spark, folder), ranks, size)
+    stored = saved(parts.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return packing.pack(stored, size, order=("doc_id", "start", "ids_crc32"))
+
+
+def filled_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document rearranged for filling in its middle, and of the text got back from that."""
+    moved = middle_filling.rearrange(documents(spark, folder))
+    return moved.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(middle_filling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of words of each document, and digests of all its runs and of the text without them."""
+    found = repetition.periodic_runs(docs)
+    # Longest first, then by the smallest start and period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    length, start, period = longest["length"], -longest["col2"], -longest["col3"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).cast("bigint").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
