@@ -18,6 +18,8 @@ from saferow.operators import analysis, classify, clean, labels, ml, responses,
 from saferow.plans.stages import VehicleStages
 from saferow.sources import label_cache
 from saferow.sources.csv_export import write_csv
+from saferow.sources.csv_records import scan_csv
+from saferow.sources.raw import FeatureCatalog
 from saferow.sources.store import TableStore
 
 
@@ -47,6 +49,13 @@ def clean_load(stages: VehicleStages, store: TableStore) -> JobResult:
     return JobResult(vehicles, {"vehicles": vehicles, "equipment": equipment}, report)
 
 
+def csv_load(spark: SparkSession, path: str, catalog: FeatureCatalog, store: TableStore) -> JobResult:
+    """The same from a source CSV file, where a record's position in the file takes the place of `src_row`."""
+    folder = f"{store.location('csv_records')}/{uuid.uuid4().hex}"
+    stages = VehicleStages(spark, "", raw=scan_csv(spark, path, folder, catalog.features), catalog=catalog)
+    return clean_load(stages, store)
+
+
 # ---- score ------------------------------------------------------------------------
 def score_build(equipment: DataFrame, effective: DataFrame, core: list[str], store: TableStore) -> JobResult:
     """Core equipment → `equipment_levels` (rule, then cache) → `vehicle_equipment_score`."""

@@ -27,11 +27,18 @@ class VehicleStages:
         raw_table: str = "safety_raw",
         catalog_table: str = "feature_catalog",
         cache_paths: tuple[str, ...] | None = None,
+        raw: DataFrame | None = None,
+        catalog: FeatureCatalog | None = None,
     ):
+        """`raw` and `catalog` stand in for the stored tables, for deliveries that come in another form."""
         self.spark = spark
         self.data_dir = data_dir
         self.raw_table = raw_table
         self.catalog_table = catalog_table
+        if raw is not None:
+            self.raw = raw
+        if catalog is not None:
+            self.catalog = catalog
         self.cache_paths = cache_paths if cache_paths is not None else (table_path(data_dir, "label_cache"),)
 
     # ---- inputs -----------------------------------------------------------

@@ -1,9 +1,8 @@
 """Reading raw records and the feature catalog.
 
-Raw records arrive as a headed CSV file or as Parquet. Either way the scan
-applies declared types to the known columns, reads the missing-data tokens as
-null and turns floating-point NaN into null, so that later stages see one
-notion of "missing".
+Raw records arrive as Parquet or, through `csv_records`, as CSV files. Either
+way declared types are applied to the known columns, missing-data tokens read as
+null and floating-point NaN turned into null.
 """
 
 from __future__ import annotations
@@ -28,43 +27,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def scan_raw(
-    spark: SparkSession,
-    path: str,
-    fmt: str = "parquet",
-    declared: Sequence[tuple[str, str]] = V.DECLARED_COLUMNS,
-    text_columns: Iterable[str] = (),
-    missing_tokens: Sequence[str] = V.MISSING_TOKENS,
-    multiline_csv: bool = False,
-    spread_key: str | None = V.ORDER_COL,
+    spark: SparkSession, path: str, text_columns: Iterable[str] = (), spread_key: str | None = V.ORDER_COL
 ) -> DataFrame:
-    """Scan raw records with declared types and missing-data handling.
-
-    CSV is read with every field as text (quotes escaped by doubling, nothing
-    trimmed); Parquet keeps its stored types. Declared columns are then cast
-    with `try_cast`; `text_columns` (the equipment columns) are cast to string.
-    Every text column has the missing-data tokens nulled; every double column
-    has NaN nulled. Unknown columns pass through in their original position.
+    """Scan stored raw records with declared types and missing-data handling.
 
     When the files yield fewer read splits than the cluster has cores (a few
     large unsplittable files), rows are hash-spread on `spread_key` right
     after the read so the per-value work runs on every core. Large inputs
     already arrive in many splits and skip this.
     """
-    if fmt == "csv":
-        df = (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .option("multiLine", multiline_csv)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("inferSchema", False)
-            .csv(path)
-        )
-    else:
-        df = spark.read.format(fmt).load(path)
+    df = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if spread_key in df.columns and df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores, spread_key)
+    return typed(df, text_columns=text_columns)
+
+
+def typed(
+    df: DataFrame,
+    declared: Sequence[tuple[str, str]] = V.DECLARED_COLUMNS,
+    text_columns: Iterable[str] = (),
+    missing_tokens: Sequence[str] = V.MISSING_TOKENS,
+) -> DataFrame:
+    """Raw records with one notion of "missing".
+
+    Declared columns are cast with `try_cast`; `text_columns` (the equipment
+    columns) are cast to string. Every text column has the missing-data tokens
+    nulled; every double column has NaN nulled. Unknown columns pass through in
+    their original position.
+    """
     types = dict(declared)
     for c in text_columns:
         types.setdefault(c, "string")
