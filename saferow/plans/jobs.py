@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saferow import vehicles as V
-from saferow.operators import analysis, classify, clean, labels, ml, responses, score
+from saferow.operators import clean, labels, ml, responses, score
+from saferow.plans import labelling
+from saferow.plans.labelling import LabelLedger
 from saferow.plans.stages import VehicleStages
-from saferow.sources import label_cache
 from saferow.sources.csv_export import write_csv
 from saferow.sources.csv_records import scan_csv
 from saferow.sources.raw import FeatureCatalog
@@ -93,86 +94,49 @@ def end_to_end_refresh(stages: VehicleStages, store: TableStore) -> JobResult:
 
 
 # ---- labelling ------------------------------------------------------------------------
-def _run_classifier(
-    spark: SparkSession,
-    pairs: DataFrame,
-    classifier,
-    store: TableStore,
-    run_id: str,
-    batch_size: int,
-    backoff_s: float,
-    concurrency: int | None,
-) -> DataFrame:
-    """Batch the pairs, call the classifier, and persist the attempt log once; returns the stored log."""
-    batches = labels.label_batches(pairs.checkpoint(), batch_size)
-    requests = classify.request_batches(batches, classify.first_batch_id(run_id))
-    log = classify.model_classify(requests, classifier, run_id, backoff_s=backoff_s, concurrency=concurrency)
-    store.replace(f"classifier_log_{run_id}", log)
-    return store.read(f"classifier_log_{run_id}")
-
-
 def classify_residual(
     stages: VehicleStages,
     store: TableStore,
     cache_append_path: str,
     classifier,
-    run_id: str | None = None,
-    batch_size: int = V.BATCH_SIZE,
-    backoff_s: float = 2.0,
-    concurrency: int | None = None,
-    fail_on_exhausted: bool = True,
+    features: list[str] | None = None,
+    **how,
 ) -> JobResult:
-    """Send uncached residual pairs to the classifier and append accepted labels to the cache.
+    """Send uncached residual pairs of the features (by default the core ones) to the classifier.
 
-    Pairs already cached are never sent. Labels of accepted batches are appended
-    before any failure is raised, so a rerun resumes with only what is left.
+    Answers are saved wave by wave, so a run that fails or is stopped resumes
+    where it was, and pairs already cached are never sent. `how` takes the
+    options of `LabelLedger.send_missing`.
     """
-    run_id = run_id or uuid.uuid4().hex[:12]
-    spark = stages.spark
-    todo = stages.uncached
-    if todo.limit(1).count() == 0:
-        empty = spark.createDataFrame([], "feature string, raw_value string, level int, confidence string, source string")
-        return JobResult(empty, report={"n_batches": 0, "failed_batches": 0})
-    log = _run_classifier(spark, todo, classifier, store, run_id, batch_size, backoff_s, concurrency)
-    judged = responses.judged_attempts(log)
-    accepted = responses.accepted_labels(judged)
-    fresh = label_cache.new_label_rows(
-        stages.effective_cache, accepted, ["requested_at", "call_id", "index"], source="llm"
-    )
-    store.replace(f"labels_{run_id}", fresh)
-    appended = store.read(f"labels_{run_id}").select("feature", "raw_value", "level", "confidence", "source")
-    label_cache.append_rows(appended, cache_append_path)
-    failed = responses.failed_batches(judged).count()
-    report = {"run_id": run_id, "n_batches": log.select("batch_id").distinct().count(), "failed_batches": failed}
-    if failed and fail_on_exhausted:
-        raise RuntimeError(f"{failed} batches failed after every attempt in run {run_id}; accepted labels were saved")
-    return JobResult(appended, {"classifier_log": log}, report)
+    ledger = LabelLedger(stages, store, cache_append_path)
+    pairs = labelling.unresolved_pairs(stages, list(stages.catalog.core) if features is None else features)
+    sent = ledger.send_missing(pairs, classifier, **how)
+    report = {"run_id": sent.run_id, "n_batches": sent.n_requests, "failed_batches": 0}
+    cols = ["feature", "raw_value", "level", "confidence", "source"]
+    if sent.labels is None:
+        return JobResult(ledger.cache().limit(0).select(*cols), report=report)
+    report["failed_batches"] = responses.failed_batches(responses.judged_attempts(sent.log)).count()
+    return JobResult(sent.labels.select(*cols), {"classifier_log": sent.log}, report)
 
 
 def agreement_check_run(
-    stages: VehicleStages,
-    store: TableStore,
-    classifier,
-    n: int = 40,
-    run_id: str | None = None,
-    backoff_s: float = 2.0,
+    stages: VehicleStages, store: TableStore, classifier, n: int | None = 40, cache_append_path: str | None = None, **how
 ) -> JobResult:
-    """Send N rule-resolved pairs to the classifier and report how often it agrees with the rule."""
-    run_id = run_id or uuid.uuid4().hex[:12]
-    sample = labels.validation_sample(stages.residual, n)
-    store.replace(f"validation_sample_{run_id}", sample)
-    stored_sample = store.read(f"validation_sample_{run_id}")
-    if stored_sample.limit(1).count() == 0:
-        rows = labels.label_agreement(stored_sample.withColumn("llm_level", F.lit(None).cast("int")), "llm_level")
-        return JobResult(rows, report={"run_id": run_id})
-    log = _run_classifier(stages.spark, stored_sample.select("feature", "raw_value"), classifier, store, run_id, V.BATCH_SIZE, backoff_s, None)
-    answers = responses.validate_responses(log).select("feature", "raw_value", F.col("level").alias("llm_level"))
-    compared = stored_sample.join(answers, ["feature", "raw_value"], "inner")
-    return JobResult(
-        labels.label_agreement(compared, "llm_level"),
-        {"disagreements": labels.label_disagreements(compared, "llm_level"), "classifier_log": log},
-        {"run_id": run_id},
-    )
+    """Compare the classifier with the rule on N pairs that the rule resolves, or on all if N is None.
+
+    Labels the cache holds are reused, whatever their source, and new answers are saved there,
+    so no check is paid for twice.
+    """
+    ledger = LabelLedger(stages, store, cache_append_path)
+    resolved = stages.residual.where("resolved") if n is None else labels.validation_sample(stages.residual, n)
+    compared, sent = labelling.compared_with_rule(ledger, resolved, classifier, **how)
+    tables = {
+        "by_feature": labelling.agreement_by_feature(compared),
+        "disagreements": labels.label_disagreements(compared, "llm_level"),
+    }
+    if sent.log is not None:
+        tables["classifier_log"] = sent.log
+    return JobResult(labels.label_agreement(compared, "llm_level"), tables, {"run_id": sent.run_id, "n_batches": sent.n_requests})
 
 
 # ---- modelling ------------------------------------------------------------------------

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from saferow import vehicles as V
 from saferow.operators import analysis, classify, clean, labels, ml, responses, score
 from saferow.plans import jobs
+from saferow.plans.labelling import LabelLedger
 from saferow.plans.stages import VehicleStages
 from saferow.session import work_dir
 from saferow.sources import label_cache, snapshots
@@ -223,12 +224,12 @@ def uncached_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.label_batches(_stages(spark, data_dir).uncached)
+    return labels.label_batches(_stages(spark, data_dir).uncached.checkpoint())
 
 
 def model_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempt log of the uncached batches against the offline stand-in classifier."""
-    requests = classify.request_batches(labels.label_batches(_stages(spark, data_dir).uncached))
+    requests = classify.request_batches(label_batches(spark, data_dir))
     return classify.model_classify(requests, classify.KeywordStandIn(), run_id="stand-in", backoff_s=0.0)
 
 
@@ -255,17 +256,36 @@ def classify_restart_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.restart_worklist(_stages(spark, data_dir).uncached, accepted)
 
 
+def _fresh_store(spark: SparkSession, name: str) -> TableStore:
+    """A store that no earlier run wrote to, so answers of the classifier depend on the input tables alone."""
+    return TableStore(spark, _store(spark, name).location(uuid.uuid4().hex))
+
+
 def classify_residual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels appended by a labelling run with the offline stand-in classifier."""
-    store = _store(spark, "classify_residual")
-    appended = store.location(f"label_cache_appended-{uuid.uuid4().hex}")
-    st = VehicleStages(spark, data_dir, cache_paths=(table_path(data_dir, "label_cache"), appended))
-    return jobs.classify_residual(st, store, appended, classify.KeywordStandIn(), backoff_s=0.0).rows
+    store = _fresh_store(spark, "classify_residual")
+    st = _stages(spark, data_dir)
+    return jobs.classify_residual(st, store, store.location("labels"), classify.KeywordStandIn(), backoff_s=0.0).rows
+
+
+def classify_chosen_features(spark: SparkSession, data_dir: str, features: list[str] | None = None) -> DataFrame:
+    """The cache after a labelling run over the features named, by default every one in the catalog."""
+    store, st = _fresh_store(spark, "classify_chosen_features"), _stages(spark, data_dir)
+    chosen, labels_path = list(st.catalog.features) if features is None else features, store.location("labels")
+    jobs.classify_residual(st, store, labels_path, classify.FirstLetterStandIn(), chosen, backoff_s=0.0)
+    return LabelLedger(st, store, labels_path).cache().drop("cached_at")
 
 
 def agreement_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = _stages(spark, data_dir)
-    return jobs.agreement_check_run(st, _store(spark, "agreement_check_run"), classify.KeywordStandIn(), backoff_s=0.0).rows
+    """How often the offline stand-in agrees with the rule on 40 pairs that the cache may hold."""
+    return jobs.agreement_check_run(_stages(spark, data_dir), _fresh_store(spark, "agreement_check_run"), classify.KeywordStandIn(), backoff_s=0.0).rows
+
+
+def agreement_full_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each feature, how often the classifier agrees with the rule on all pairs that the rule resolves."""
+    store = _fresh_store(spark, "agreement_full_check")
+    check = jobs.agreement_check_run(_stages(spark, data_dir), store, classify.FirstLetterStandIn(), n=None, backoff_s=0.0)
+    return check.tables["by_feature"]
 
 
 def resolve_levels(spark: SparkSession, data_dir: str) -> DataFrame:

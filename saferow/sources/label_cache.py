@@ -102,13 +102,16 @@ def new_label_rows(effective: DataFrame, candidates: DataFrame, order_cols: list
     )
 
 
-def append_rows(new_rows: DataFrame, cache_path: str, written_at: F.Column | None = None) -> None:
-    """Append label rows to the stored cache (one job commit; earlier rows are never touched)."""
+def append_rows(new_rows: DataFrame, cache_path: str, written_at: F.Column | None = None, mode: str = "append") -> None:
+    """Append label rows to the stored cache (one job commit; earlier rows are never touched).
+
+    With mode "overwrite" `cache_path` is one part of the cache, which is written anew.
+    """
     stamp = written_at if written_at is not None else F.current_timestamp()
     out = new_rows.select(
         "feature", "raw_value", F.col("level").cast("int"), "confidence", "source", stamp.cast(T.TimestampType()).alias("cached_at")
     )
-    out.write.mode("append").parquet(cache_path)
+    out.write.mode(mode).parquet(cache_path)
 
 
 def merged_view(effective: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -29,6 +29,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def committed(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Folders in `folder` that begin with `prefix` and whose write was completed, in the order of their names."""
+    fs, base = _fs(spark, folder)
+    if not fs.exists(base):
+        return []
+    found = [s.getPath() for s in fs.listStatus(base) if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return sorted((p.toString() for p in found if fs.exists(marker(p, "_SUCCESS"))), key=lambda p: p.rsplit("/", 1)[1])
+
+
 class TableStore:
     """A folder of named, versioned Parquet tables."""
 
@@ -41,17 +51,7 @@ class TableStore:
 
     def committed_versions(self, name: str) -> list[str]:
         """Committed version folders of a table, oldest first."""
-        fs, base = _fs(self.spark, self.location(name))
-        if not fs.exists(base):
-            return []
-        versions = []
-        for status in fs.listStatus(base):
-            child = status.getPath()
-            if status.isDirectory() and child.getName().startswith(VERSION_PREFIX):
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")
-                if fs.exists(marker):
-                    versions.append(child.toString())
-        return sorted(versions, key=lambda p: p.rsplit("/", 1)[1])
+        return committed(self.spark, self.location(name), VERSION_PREFIX)
 
     def replace(self, name: str, df: DataFrame) -> str:
         """Write `df` as the newest version of `name`; returns the version folder."""
