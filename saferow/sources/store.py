@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def new_version() -> str:
+    """A folder name that sorts behind all earlier ones."""
+    return f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def committed(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """Folders in `folder` that begin with `prefix` and whose write was completed, in the order of their names."""
     fs, base = _fs(spark, folder)
@@ -55,8 +61,7 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame) -> str:
         """Write `df` as the newest version of `name`; returns the version folder."""
-        version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.location(name)}/{version}"
+        path = f"{self.location(name)}/{new_version()}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -71,6 +76,31 @@ class TableStore:
         return bool(self.committed_versions(name))
 
 
+class GrowingTables:
+    """Tables that grow together: a commit adds a part to each of them, or to none.
+
+    A part is a folder with one Parquet table for each name. Its marker is written last,
+    and readers look at marked parts only.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def parts(self) -> list[str]:
+        return committed(self.spark, self.root, VERSION_PREFIX)
+
+    def add(self, tables: Mapping[str, DataFrame]) -> None:
+        part = f"{self.root}/{new_version()}"
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{part}/{name}")
+        fs, marker = _fs(self.spark, f"{part}/_SUCCESS")
+        fs.create(marker, False).close()
+
+    def read(self, name: str) -> DataFrame:
+        """All committed rows of a table; there must be a part."""
+        return self.spark.read.parquet(*[f"{part}/{name}" for part in self.parts()])
+
+
 def table_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a stored table and register it for SQL under `name`.
 
