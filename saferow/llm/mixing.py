@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from saferow.llm.columns import saved
 from saferow.llm.ranking import ranked
+from saferow.operators.keys import lookup_join
 
 CLASSES_PER_DOUBLING = 32
 
@@ -116,12 +117,11 @@ def mix(
     at most one row for each source and size class are joined to them.
     """
     plain = docs.drop("source_size", "target", "copies")
-    placed = plain.withColumns(
-        {
-            "_source": source_key(F.col(source)),
-            "_size": F.coalesce(F.col(size), F.lit(0)).cast("bigint"),
-            "_key": F.xxhash64(F.lit(seed), F.col(doc_id)),
-        }
+    placed = plain.select(
+        F.struct(*plain.columns).alias("row"),
+        source_key(F.col(source)).alias("_source"),
+        F.coalesce(F.col(size), F.lit(0)).cast("bigint").alias("_size"),
+        F.xxhash64(F.lit(seed), F.col(doc_id)).alias("_key"),
     ).withColumn(
         "_class", F.when(F.col("_size") > 0, F.floor(F.log2("_size") * CLASSES_PER_DOUBLING)).otherwise(-1).cast("int")
     )
@@ -151,16 +151,17 @@ def mix(
     )
     rule = targets.join(plan.join(last, ["_source", "_class"], "left"), "_source", "left").drop("_more")
     no_words = targets.select("_source", "source_size", "target", F.lit(-1).alias("_class"), F.lit(1).alias("_each"), F.lit(None).cast("bigint").alias("_last"))
-    rules = rule.where("_class is not null").unionByName(no_words)
+    rules = saved(rule.where("_class is not null").unionByName(no_words))
     copies = F.col("_each") + F.when(F.col("_key") <= F.col("_last"), 1).otherwise(0)
     return (
-        placed.join(rules, ["_source", "_class"])
+        lookup_join(placed, rules, ["_source", "_class"], "inner")
         .withColumn("copies", copies.cast("int"))
-        .select(*plain.columns, "source_size", "target", "copies")
+        .select("row.*", "source_size", "target", "copies")
     )
 
 
 def repeated(mixed: DataFrame) -> DataFrame:
     """Each document as often as its copies say; those with none go."""
-    times = F.explode(F.expr("sequence(1, copies)"))
-    return mixed.where("copies > 0").withColumn("_copy", times).drop("_copy", "source_size", "target", "copies")
+    plain = [c for c in mixed.columns if c not in ("source_size", "target", "copies")]
+    times = mixed.where("copies > 0").select(F.struct(*plain).alias("row"), F.explode(F.expr("sequence(1, copies)")))
+    return times.select("row.*")

@@ -29,15 +29,14 @@ def interleave(
     gathered besides.
     """
     plain = docs.drop("shard", "slot")
-    keyed = plain.withColumns(
-        {
-            "_source": F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")),
-            "_key": F.xxhash64(F.lit(seed), F.col(doc_id)),
-        }
+    keyed = plain.select(
+        F.struct(*plain.columns).alias("row"),
+        F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("_source"),
+        F.xxhash64(F.lit(seed), F.col(doc_id)).alias("_key"),
     )
     totals = keyed.groupBy("_source").agg(F.count(F.lit(1)).alias("_n"))
     rows = totals.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
-    within = ranked(keyed, ["_source"], "_key", [F.col(doc_id), *map(F.col, ties)], "_rank", rows)
+    within = ranked(keyed, ["_source"], "_key", [F.col(f"row.{c}") for c in (doc_id, *ties)], "_rank", rows)
 
     # The fractions are known from the counts alone, and so is how many rows precede each equal part of [0, 1).
     parts = max(rows // ROWS_PER_BUCKET, 4 * shuffle_partitions(docs.sparkSession))
@@ -56,4 +55,4 @@ def interleave(
         .withColumn("shard", F.expr(f"cast(_place * {shards} div {max(rows, 1)} as int)"))
         .withColumn("slot", F.expr(f"_place - (shard * {rows}L + {shards - 1}) div {shards}"))
     )
-    return placed.select(*plain.columns, "shard", "slot")
+    return placed.select("row.*", "shard", "slot")

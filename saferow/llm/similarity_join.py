@@ -47,6 +47,7 @@ COUNTER_BITS = 22  # tokens are counted in 2^22 counters, by their first bits
 CHUNK_BITS = 16  # counters in one row, while they are summed
 SIGNATURE_WORDS = 16  # 64-bit words of a set's signature
 EARLIER = 6  # tokens before a token by which a pair is known to have met already
+LONG_RUN = 1_000_000  # rows of one token that a task holds at once
 BLOCK = 4096  # groups of one token that are compared with each other in one go, about
 
 
@@ -188,13 +189,28 @@ def _whole_runs(batches: Iterator[pa.RecordBatch], key: str, most: int | None =
 
 
 def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows in order of token, those whose token several groups hold, and all that name a node."""
-    last = None  # the token that the rows before ended with; only a very long run goes on after them
-    for rows in _whole_runs(batches, "token", 1_000_000):
+    """Of rows in order of token, those whose token several groups hold, and all that name a node.
+
+    A run of one token that is longer than LONG_RUN comes in several tables. While all its rows are of
+    one group, one row is held back, and follows when another group turns up.
+    """
+    last, held = None, None
+    for rows in _whole_runs(batches, "token", LONG_RUN):
         token, group = np.asarray(rows["token"]), np.asarray(rows["grp"])
         new = _runs(token)
         several = np.minimum.reduceat(group, new) != np.maximum.reduceat(group, new)
-        several |= token[new] == last if last is not None else False
+        if token[0] != last:
+            held = None
+        elif held is None:
+            several[0] = True
+        elif several[0] or group[0] != held["grp"][0].as_py():
+            several[0] = True
+            yield from held.to_batches()
+            held = None
+        if several[-1]:
+            held = None
+        elif held is None or len(new) > 1:
+            held = rows.slice(int(new[-1]), 1)
         last = token[-1]
         keep = np.repeat(several, np.diff(np.append(new, len(group)))) | np.asarray(rows["node"].is_valid())
         yield from rows.filter(pa.array(keep)).combine_chunks().to_batches()
