@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saferow.llm import decontamination, mixing, quality_rules, sharding, similarity_join
-from saferow.llm.columns import documents, free_name, word_count
+from saferow.llm.columns import documents, free_name, saved, word_count
 from saferow.operators.keys import lookup_join
 from saferow.session import work_dir
 
@@ -40,14 +40,14 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     row = free_name(docs, "row")
     keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontamination.contaminated(keyed, benchmark, doc_id=row).select(F.col("doc_id").alias(row)).distinct()
+    found = saved(decontamination.contaminated(keyed, benchmark, doc_id=row).select(F.col("doc_id").alias(row)).distinct())
     return lookup_join(keyed, found, [row], "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    size = free_name(docs, "size")
-    return mixing.repeated(mixing.mix(docs.withColumn(size, word_count(F.col("text"))), size)).select(docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    return mixing.repeated(mixing.mix(whole, "size")).select("document.*")
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

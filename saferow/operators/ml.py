@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
@@ -48,6 +50,11 @@ def train_test_split(features: DataFrame) -> DataFrame:
     return features.select(V.ID_COL, is_test().alias("is_test"))
 
 
+def complete(names: Sequence[str]) -> F.Column:
+    """Whether a row has every feature; models learn from such rows only, and predict null for others."""
+    return reduce(and_, [F.col(n).isNotNull() for n in names])
+
+
 def _assembled(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(names), outputCol="features").transform(
         df.select(*[F.col(n).cast("double").alias(n) for n in names], V.ID_COL, F.col(V.STARS_COL).cast("double").alias("label"))
@@ -75,7 +82,7 @@ def fit_linear(train: DataFrame, names: Sequence[str], n_indicators: int) -> Lin
     kept = names[:-1] if n_indicators > 0 else names
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0,
                           solver="normal", standardization=False, fitIntercept=True)
-    model = lr.fit(_assembled(train, kept))
+    model = lr.fit(_assembled(train.where(complete(names)), kept))
     coefs = list(model.coefficients.toArray()) + ([0.0] if n_indicators > 0 else [])
     intercept = float(model.intercept)
     if n_indicators > 0:
@@ -124,12 +131,13 @@ def fit_forest(train: DataFrame, names: Sequence[str], trees: int = V.FOREST_TRE
         featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, impurity="variance", maxBins=256,
         maxMemoryInMB=FOREST_NODE_GROUP_MB, cacheNodeIds=True,
     )
-    return rf.fit(_assembled(training_layout(train), names))
+    return rf.fit(_assembled(training_layout(train.where(complete(names))), names))
 
 
 def predict_forest(model, rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    scored = model.transform(_assembled(rows, names))
-    return scored.select(V.ID_COL, F.col("label").alias(V.STARS_COL), F.col("prediction"))
+    scored = model.transform(_assembled(rows.where(complete(names)), names))
+    unknown = rows.where(~complete(names)).select(V.ID_COL, F.col(V.STARS_COL).cast("double"), F.lit(None).cast("double").alias("prediction"))
+    return scored.select(V.ID_COL, F.col("label").alias(V.STARS_COL), F.col("prediction")).unionByName(unknown)
 
 
 def importances_frame(spark: SparkSession, model, names: Sequence[str]) -> DataFrame:
@@ -139,9 +147,9 @@ def importances_frame(spark: SparkSession, model, names: Sequence[str]) -> DataF
 
 
 def regression_metrics(predictions: DataFrame, model_name: str) -> DataFrame:
-    """n_test, R² (null when the labels are constant) and mean absolute error, in one aggregate."""
+    """n_test, R² (null when the labels are constant) and mean absolute error of the rows with a prediction, in one aggregate."""
     y, p = F.col(V.STARS_COL), F.col("prediction")
-    agg = predictions.agg(
+    agg = predictions.where(p.isNotNull()).agg(
         F.count(F.lit(1)).alias("n_test"),
         F.sum((y - p) * (y - p)).alias("_sse"),
         F.var_pop(y).alias("_var"),

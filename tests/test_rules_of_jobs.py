@@ -73,3 +73,25 @@ def test_one_csv_file_in_order_with_chosen_columns(spark, scratch):
     write_csv(rows, f"{scratch}/ordered", [F.col("v")], columns=["k"])
     lines = [r.value for r in spark.read.text(f"{scratch}/ordered").collect()]
     assert lines[0] == "k" and [int(x) * 7 % 5000 for x in lines[1:]] == list(range(5000))
+
+
+def test_models_learn_from_complete_rows_and_predict_null_for_others(spark):
+    """Rows without a year change neither model, and get no prediction."""
+    rows = [(k, None if k % 9 == 0 else 2011 + k % 12, k % 5 / 2, int(k % 2 == 0), int(k % 2 == 1), 1.0 + k % 5) for k in range(90)]
+    rows = spark.createDataFrame(rows, "vehicle_id bigint, MODEL_YR bigint, equipment_score double, a int, b int, OVERALL_STARS double")
+    names, known = ["MODEL_YR", "equipment_score", "a", "b"], rows.where("MODEL_YR is not null")
+    with_gaps, without = ml.fit_linear(rows, names, 2), ml.fit_linear(known, names, 2)
+    assert with_gaps.coefficients == pytest.approx(without.coefficients)
+    forests = [ml.fit_forest(r, names, trees=5) for r in (rows, known)]
+    for predicted in (ml.predict_linear(with_gaps, rows), ml.predict_forest(forests[0], rows, names)):
+        got = {r.vehicle_id: r.prediction for r in predicted.collect()}
+        assert len(got) == 90 and {k for k, p in got.items() if p is None} == {k for k in range(90) if k % 9 == 0}
+    same = [{tuple(r) for r in ml.predict_forest(f, known, names).collect()} for f in forests]
+    assert same[0] == same[1]
+
+
+def test_answers_with_nan_are_not_json():
+    from saferow.functions.answers import check_answer, parse_snapshot
+
+    assert check_answer('{"classifications": [{"index": 0, "level": 1, "confidence": "low", "x": NaN}]}', 1)["outcome"] == "parse"
+    assert not parse_snapshot('{"a": Infinity}')["parsed"]
