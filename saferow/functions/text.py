@@ -86,20 +86,25 @@ def first_int(c: str | Column) -> Column:
     return ascii_run.try_cast("bigint")
 
 
-def rule_level(c: str | Column) -> Column:
+def rule_token(c: str | Column) -> Column:
+    """What the plain-token rule compares: stripped, lower-cased, without one trailing qualifier, stripped again."""
+    return strip(F.regexp_replace(F.lower(strip(c)), TRAILING_QUALIFIER, ""))
+
+
+def rule_level(c: str | Column, added: Mapping[str, int] | None = None) -> Column:
     """Plain-token ordinal rule: 2 standard, 1 optional, 0 absent, null when unclear.
 
-    Strip, lower-case (full Unicode mapping), remove one trailing bracketed
-    qualifier, strip again, then match the whole text against the token lists.
+    The whole `rule_token` must be in one of the token lists. `added` holds further tokens with their levels.
     """
-    lowered = F.lower(strip(c))
-    core = strip(F.regexp_replace(lowered, TRAILING_QUALIFIER, ""))
-    return (
+    core = rule_token(c)
+    known = (
         F.when(core.isin(STANDARD_TOKENS), F.lit(2))
         .when(core.isin(OPTIONAL_TOKENS), F.lit(1))
         .when(core.isin(ABSENT_TOKENS), F.lit(0))
-        .otherwise(F.lit(None).cast("int"))
     )
+    for token, level in (added or {}).items():
+        known = known.when(core == token, F.lit(level))
+    return known.otherwise(F.lit(None).cast("int"))
 
 
 def rule_confidence(level: Column) -> Column:

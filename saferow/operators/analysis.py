@@ -102,3 +102,36 @@ def sort_by_measure(counts: DataFrame) -> DataFrame:
     """Features with a 1-based position by distinct count descending, then name (one row per feature)."""
     w = Window.orderBy(F.desc("n_distinct_values"), F.asc("feature"))
     return counts.select(F.row_number().over(w).cast("bigint").alias("pos"), "feature", "n_distinct_values")
+
+
+def within_group_slopes(rows: DataFrame, groups: Sequence[str], term: str = "term", x: str = "x", y: str = V.STARS_COL) -> DataFrame:
+    """For each term, the least-squares slope of `y` on `x` with an intercept for each group.
+
+    Sums centred within a group don't depend on its intercept, so all terms are fitted from one
+    aggregate of groups. Rows where `x` or `y` is null don't count. The slope is null when `x`
+    varies in no group.
+    """
+    complete = rows.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    cells = complete.groupBy(term, *groups).agg(
+        F.count(F.lit(1)).alias("n"),
+        # The centred sums of a constant may keep a rounding remainder, so constants are told by their range.
+        (F.min(x) < F.max(x)).alias("varies"),
+        F.regr_sxy(F.col(y).cast("double"), F.col(x).cast("double")).alias("sxy"),
+        F.regr_sxx(F.col(y).cast("double"), F.col(x).cast("double")).alias("sxx"),
+    )
+    of_varying = [F.sum(F.when(F.col("varies"), F.col(c))) for c in ("sxy", "sxx")]
+    return cells.groupBy(term).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_groups"), F.try_divide(*of_varying).alias("coefficient")
+    )
+
+
+def adoption(levels: DataFrame, year: str = V.YEAR_COL) -> DataFrame:
+    """For each year and feature, the share of entities that have it as standard, as an option, not at all, or unknown.
+
+    `levels` holds every feature of every entity, with a null level where nothing is known.
+    """
+    level, n = F.col("level"), F.count(F.lit(1))
+    shares = {"standard": level == 2, "optional": level == 1, "absent": level == 0, "unknown": level.isNull()}
+    return levels.groupBy(year, "feature").agg(
+        n.alias("n_vehicles"), *[(F.count_if(condition) / n).alias(f"share_{name}") for name, condition in shares.items()]
+    )

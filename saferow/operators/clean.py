@@ -28,6 +28,17 @@ def dedupe_rows(raw: DataFrame, order_col: str = V.ORDER_COL) -> DataFrame:
     return kept.select(*raw.columns)
 
 
+def record_digest(raw: DataFrame, order_col: str = V.ORDER_COL) -> Column:
+    """Equal for records that are equal in every column but `order_col`, null being equal to null."""
+    fields = [
+        # Adding zero makes a negative zero a plain one, which it equals.
+        (F.col(f.name) + 0.0).alias(f.name) if f.dataType.simpleString() == "double" else F.col(f.name)
+        for f in sorted(raw.schema.fields, key=lambda f: f.name)
+        if f.name != order_col
+    ]
+    return F.sha2(F.to_json(F.struct(*fields)), 256)
+
+
 def duplicate_count(raw: DataFrame, order_col: str = V.ORDER_COL) -> DataFrame:
     """Surplus copies: rows minus distinct records (all columns but `order_col`)."""
     others = [c for c in raw.columns if c != order_col]
@@ -158,3 +169,16 @@ def protocol_era(year: str = V.YEAR_COL) -> Column:
 def year_bin(year: str = V.YEAR_COL, width: int = V.YEAR_BIN_WIDTH) -> Column:
     """The largest multiple of `width` not above the year; null stays null."""
     return (F.floor(F.col(year) / F.lit(width)) * F.lit(width)).cast("bigint")
+
+
+def repeats_after_cleaning(wide: DataFrame, features: Sequence[str], id_col: str = V.ID_COL, order_col: str = V.ORDER_COL) -> DataFrame:
+    """Entities that equal one with a smaller id in all cleaned columns and non-blank attributes, with the smallest such id.
+
+    Records are told by digests of all their columns, so a record repeated very often is reduced to one row
+    for each task before the shuffle, and only ids travel a second time.
+    """
+    blank = {f: F.when(text.strip(f) != "", F.col(f)) for f in features if f in wide.columns}
+    cleaned = wide.withColumns(blank)
+    keyed = cleaned.select(id_col, record_digest(cleaned.drop(id_col), order_col).alias("digest"))
+    first = keyed.groupBy("digest").agg(F.min(id_col).alias(f"first_{id_col}"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return keyed.join(first, "digest").where(F.col(id_col) > F.col(f"first_{id_col}")).select(id_col, f"first_{id_col}")

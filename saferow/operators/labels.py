@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -165,3 +167,34 @@ def label_worklist_counts(residual: DataFrame, effective: DataFrame) -> DataFram
     stacked = pair_counts.unionByName(cache_count)
     names = ["n_distinct", "n_unresolved", "n_uncached", "n_cached"]
     return stacked.agg(*[F.max(F.when(F.col("k") == F.lit(n), F.col("v"))).cast("bigint").alias(n) for n in names])
+
+
+def rule_change_impact(core_equipment: DataFrame, effective: DataFrame, added: Mapping[str, int], id_col: str = V.ID_COL) -> DataFrame:
+    """Entities of which some level would change if the rule knew the `added` tokens, with their scores before and after.
+
+    Both versions of the rule are evaluated in one pass, before the cache fills what they leave open.
+    """
+    ruled = core_equipment.withColumns(
+        {"_before": text.rule_level("raw_value"), "_after": text.rule_level("raw_value", added)}
+    )
+    before, after = (F.coalesce(F.col(c), F.col("cached_level")) for c in ("_before", "_after"))
+    impact = cache_lookup(ruled, effective).groupBy(id_col).agg(
+        F.count_if(~before.eqNullSafe(after)).alias("n_changed"), F.avg(before).alias("score_before"), F.avg(after).alias("score_after")
+    )
+    return impact.where("n_changed > 0")
+
+
+def rule_token_review(core_equipment: DataFrame, effective: DataFrame) -> DataFrame:
+    """For each token that the rule doesn't know: the rows it would settle, their features, and the classifier's levels.
+
+    Levels are counted over all cached texts with that token, once for each cached pair.
+    """
+    open_rows = core_equipment.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).where(text.rule_level("raw_value").isNull())
+    found = open_rows.groupBy(text.rule_token("raw_value").alias("token")).agg(
+        F.sum("n").alias("n_rows"), F.count_distinct("feature").alias("n_features")
+    )
+    names = {"n_standard": 2, "n_optional": 1, "n_absent": 0}
+    given = effective.where("source = 'llm'").groupBy(text.rule_token("raw_value").alias("token")).agg(
+        *[F.count_if(F.col("level") == level).alias(name) for name, level in names.items()]
+    )
+    return found.join(given, "token", "left").na.fill(0, list(names))

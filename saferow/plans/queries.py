@@ -413,6 +413,37 @@ def approx_distinct_per_feature(spark: SparkSession, data_dir: str) -> DataFrame
     return analysis.approx_distinct_per_feature(_stages(spark, data_dir).record_equipment)
 
 
+def within_segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether equipment goes with better ratings among vehicles of one type and five-year window, by feature."""
+    st = _stages(spark, data_dir)
+    rows = st.segment_terms.where(F.col(V.YEAR_COL).isNotNull()).withColumn("yr_bin", clean.year_bin())
+    terms = spark.createDataFrame([(t,) for t in ("equipment_score", *st.catalog.core)], "term string")
+    return terms.join(analysis.within_group_slopes(rows, [V.TYPE_COL, "yr_bin"]), "term", "left").na.fill(0, ["n", "n_groups"])
+
+
+def equipment_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each model year's vehicles that have a core feature as standard, as an option, or not."""
+    return analysis.adoption(_stages(spark, data_dir).every_core_level((V.YEAR_COL,)))
+
+
+def rule_change_impact(spark: SparkSession, data_dir: str, added: dict[str, int] | None = None) -> DataFrame:
+    """Vehicles whose levels would change if the rule read a bare "a" as standard, or other `added` tokens."""
+    st = _stages(spark, data_dir)
+    return labels.rule_change_impact(st.core_equipment, st.effective_cache, {"a": 2} if added is None else added)
+
+
+def rule_token_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens the rule could learn, with the rows each would settle."""
+    st = _stages(spark, data_dir)
+    return labels.rule_token_review(st.record_core, st.effective_cache)
+
+
+def duplicates_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles that differed from an earlier one only in spellings that cleaning evens out."""
+    st = _stages(spark, data_dir)
+    return clean.repeats_after_cleaning(st.wide, st.catalog.features)
+
+
 # ---- modelling -----------------------------------------------------------------------------------
 def _model_rows(spark: SparkSession, data_dir: str):
     segments = _stages(spark, data_dir).scored_segment_rows.checkpoint(eager=True)
@@ -470,3 +501,18 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _stages(spark, data_dir)
     return jobs.star_model_training(spark, st.scored_segment_rows, _store(spark, "star_model_training")).metrics
+
+
+def unrated_star_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings that both models expect for scored vehicles of the main types that were never tested."""
+    st = _stages(spark, data_dir)
+    rated, types = _model_rows(spark, data_dir)
+    names, train = ml.feature_names(types), rated.where(~F.col("is_test"))
+    unrated = st.wide.where(F.col(V.STARS_COL).isNull() & F.col(V.TYPE_COL).isin(V.MAIN_TYPES))
+    vehicles = st.scored_rows(unrated).checkpoint(eager=True)
+    rows = ml.model_features(vehicles, types)
+    linear = ml.predict_linear(ml.fit_linear(train, names, len(types)), rows)
+    forest = ml.predict_forest(ml.fit_forest(train, names), rows, names)
+    predicted = [p.select(V.ID_COL, F.col("prediction").alias(f"prediction_{n}")) for n, p in (("linear", linear), ("forest", forest))]
+    plain = vehicles.select(V.ID_COL, V.YEAR_COL, V.TYPE_COL, "equipment_score")
+    return plain.join(predicted[0], V.ID_COL).join(predicted[1], V.ID_COL)

@@ -200,9 +200,35 @@ class VehicleStages:
         without a vehicle-sized join: the segment filter runs before the melt and
         the per-vehicle columns ride along with each level row.
         """
+        return self.scored_rows(clean.filter_rated_segments(self.wide))
+
+    def every_core_level(self, carry: tuple[str, ...]) -> DataFrame:
+        """Every core feature of every kept record, also blank ones, with its level or null."""
+        columns = set(self.records.columns)
+        known = [F.when(text.strip(f) != "", F.col(f)) if f in columns else F.lit(None) for f in self.catalog.core]
+        items = [F.struct(F.lit(f).alias("feature"), v.cast("string").alias("raw_value")) for f, v in zip(self.catalog.core, known)]
+        long = self.records.select(V.ORDER_COL, *carry, F.inline(F.array(*items)))
+        return labels.resolve_levels(long, self.effective_cache, id_cols=(V.ORDER_COL,), carry=carry)
+
+    @cached_property
+    def segment_terms(self) -> DataFrame:
+        """Rated records of the main types: a row for their score and for each resolved core level, as (term, x)."""
+        carry = (V.YEAR_COL, V.TYPE_COL, V.STARS_COL)
+        segments = clean.filter_rated_segments(self.records)
+        core = clean.equipment_table(segments, self.catalog.core, id_cols=(V.ORDER_COL, *carry))
+        lv = labels.resolve_levels(core, self.effective_cache, id_cols=(V.ORDER_COL,), carry=carry).where("level is not null")
+        x = F.col("level").cast("double").alias("x")
+        entity = lv.groupBy(V.ORDER_COL).agg(
+            *[F.any_value(c).alias(c) for c in carry],
+            F.avg("level").alias("x"), F.collect_list(F.struct(F.col("feature").alias("term"), x)).alias("levels"),
+        )
+        score = F.array(F.struct(F.lit("equipment_score").alias("term"), F.col("x")))
+        return entity.select(*carry, F.inline(F.concat(score, "levels")))
+
+    def scored_rows(self, records: DataFrame) -> DataFrame:
+        """Id, year, type, rating and score of those of the numbered `records` that have a score."""
         carry = (V.YEAR_COL, V.TYPE_COL, V.STARS_COL)
-        segments = clean.filter_rated_segments(self.wide)
-        core = clean.equipment_table(segments, self.catalog.core, id_cols=(V.ID_COL, *carry))
+        core = clean.equipment_table(records, self.catalog.core, id_cols=(V.ID_COL, *carry))
         lv = labels.resolve_levels(core, self.effective_cache, id_cols=(V.ID_COL,), carry=carry)
         return score.equipment_score(lv, carry=carry)
 
