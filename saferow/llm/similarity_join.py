@@ -274,7 +274,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _alike(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Of pairs (a, b) of nodes, those whose sets reach the threshold."""
     asked = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "row"), "node").select("row"))
-    texts = lookup_join(rows.select("row", "text"), asked, ["row"], "left_semi")
+    texts = lookup_join(rows.select("row", "text"), asked, ["row"], "left_semi", salt_ways=1)
     sets = texts.select("text").mapInArrow(_sets, "node bigint, tokens array<bigint>").dropDuplicates(["node"])
     left, right = (sets.select(F.col("node").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in "ab")
     both = pairs.join(right, "b").join(left, "a")
@@ -390,7 +390,7 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", per
     row = free_name(docs, "row")
     alone = linked.where("class is null").select("row").distinct()
     keys = saved(chosen.unionByName(alone).withColumnRenamed("row", row))
-    kept = lookup_join(docs.withColumn(row, F.xxhash64(doc_id, text)), keys, [row], "left_semi")
+    kept = lookup_join(docs.withColumn(row, F.xxhash64(doc_id, text)), keys, [row], "left_semi", salt_ways=1)
     repeats = linked.where("class is not null").groupBy("row").count().where("count > 1").limit(1).count()
     if repeats:  # rows with the same id and text: one of them stays, unless they have no words
         wordless = F.length(F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(BLANKS))) == 0

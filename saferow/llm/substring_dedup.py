@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from saferow.llm.columns import saved
 from saferow.llm.wordarrays import Words, find_words, lists, mixed, pieces, window_hashes
+from saferow.operators.keys import lookup_join
 
 ANCHOR = 8
 LAST = (1 << 63) - 1
@@ -118,17 +119,16 @@ def _parse(width: int):
             counts = np.bincount(which, minlength=piece.num_rows)
             spans = words.owner()[found] if len(found) else found
             known_counts = np.bincount(spans, minlength=piece.num_rows)
-            texts = pa.array([x if c else None for x, c in zip(piece.column(3).to_pylist(), counts)], pa.string())
             gone = _covered(words, found, width)
             n = np.diff(words.first)
             removed = np.diff(np.concatenate(([0], np.cumsum(gone)))[words.first])
             yield pa.RecordBatch.from_arrays(
                 [
-                    *(piece.column(k) for k in (0, 1, 2)), texts, pa.array(n), pa.array(removed), pa.array(_kept(words, gone)),
+                    *(piece.column(k) for k in (0, 1, 2)), pa.array(n), pa.array(removed), pa.array(_kept(words, gone)),
                     lists(np.where(counts[spans] > 0, found - words.first[spans], -1).astype(np.int32), known_counts, pa.int32()),
                     lists(at.astype(np.int32), counts, pa.int32()), lists(hashes[asked].view(np.int64), counts, pa.int64()),
                 ],
-                names=["row", "age", "doc_id", "text", "n_words", "n_removed", "kept_sha256", "known", "starts", "windows"],
+                names=["row", "age", "doc_id", "n_words", "n_removed", "kept_sha256", "known", "starts", "windows"],
             )
 
     return scan
@@ -159,9 +159,9 @@ def _finish(width: int):
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 50) -> DataFrame:
     """(doc_id, n_words, n_removed, kept_sha256) for every document.
 
-    Texts are shuffled once, to meet the numbers of their duplicate blocks; texts
-    with factor boundaries (and only those) are stored until their windows are
-    looked up. `doc_id` is a whole number.
+    Texts are shuffled once, to meet the numbers of their duplicate blocks, and stored
+    nowhere; those in which single windows are duplicates too are read again.
+    `doc_id` is a whole number.
     """
     key = F.col(doc_id)
     rows = docs.select(
@@ -182,7 +182,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     parsed = saved(
         rows.join(marked, "row", "left").mapInArrow(
             _parse(width),
-            f"row bigint, age bigint, doc_id {kind}, text string, n_words bigint, n_removed bigint, kept_sha256 string, "
+            f"row bigint, age bigint, doc_id {kind}, n_words bigint, n_removed bigint, kept_sha256 string, "
             "known array<int>, starts array<int>, windows array<bigint>",
         )
     )
@@ -192,8 +192,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
     first = windows.groupBy("window").agg(F.min("age").alias("oldest"), F.max("age").alias("newest")).where("oldest < newest")
     found = windows.join(first, "window").where("oldest < age").groupBy("row").agg(F.collect_set("start").alias("found"))
-    unsure = parsed.where("text is not null").join(found, "row", "left")
-    finished = unsure.select("doc_id", "text", "known", "found").mapInArrow(
+    # Only texts with further duplicates are read again.
+    again = saved(parsed.select("row", "known").join(found, "row").dropDuplicates(["row"]))
+    finished = lookup_join(rows, again, ["row"], "inner", salt_ways=1).select("doc_id", "text", "known", "found").mapInArrow(
         _finish(width), f"doc_id {kind}, n_words bigint, n_removed bigint, kept_sha256 string"
     )
-    return parsed.where("text is null").select(result).unionByName(finished)
+    return parsed.join(again, "row", "left_anti").select(result).unionByName(finished)
