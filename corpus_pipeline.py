@@ -27,7 +27,7 @@ def passing_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     row = free_name(docs, "row_key")
     keyed = docs.withColumn(row, F.xxhash64("doc_id", "text", "lang"))
     passed = quality_rules.judge(keyed, [row]).where("kept").select(row).distinct()
-    return lookup_join(keyed, passed, [row], "left_semi").select(docs.columns)
+    return lookup_join(keyed, passed, [row], "left_semi", salt_ways=1).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = saved(decontamination.contaminated(keyed, benchmark, doc_id=row).select(F.col("doc_id").alias(row)).distinct())
-    return lookup_join(keyed, found, [row], "left_anti").select(docs.columns)
+    return lookup_join(keyed, found, [row], "left_anti", salt_ways=1).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from saferow.session import shuffle_partitions
 
@@ -90,12 +91,15 @@ def lookup_join(
     values, and both must be within bounds. Beyond that the join shuffles, with
     the large side salted by a hash of its own row and the lookup side copied
     `salt_ways` times, so a hot key (say a third of all rows) is spread over
-    that many tasks instead of one. Row order and row content never affect the
-    result.
+    that many tasks instead of one. Where keys of the large side hardly repeat,
+    `salt_ways=1` makes it a plain join. Row order and row content never affect
+    the result.
     """
     keys = list(keys)
     if _fits_broadcast(small, max_broadcast_rows, max_broadcast_bytes):
         return big.join(F.broadcast(small), keys, how)
+    if salt_ways == 1:
+        return big.join(small, keys, how)
     salt: Column = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_ways)).cast("int")
     salted_big = big.withColumn("_salt", salt)
     copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_ways - 1))))
@@ -104,12 +108,13 @@ def lookup_join(
 
 def _fits_broadcast(small: DataFrame, max_rows: int, max_bytes: int) -> bool:
     """True when `small` has at most `max_rows` rows whose values take at most `max_bytes`."""
-    width = [
-        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
-        if f.dataType.simpleString() in ("string", "binary")
-        else F.lit(8)
-        for f in small.schema.fields
-    ]
+    def size(field: T.StructField) -> Column:
+        kind, value = field.dataType.simpleString(), F.col(field.name)
+        if kind in ("string", "binary"):
+            return F.coalesce(F.octet_length(value), F.lit(0))
+        return F.greatest(F.size(value), F.lit(0)) * 8 if kind.startswith("array") else F.lit(8)
+
+    width = [size(f) for f in small.schema.fields]
     row_bytes = sum(width[1:], width[0]) + F.lit(16) if width else F.lit(16)
     probe = small.limit(max_rows + 1).agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("b")
