@@ -12,12 +12,11 @@ task holds all of them. Texts are dealt into blocks of bounded size. A block
 sends each distinct run of a context and its byte once, with its count, to the part that
 belongs to the three bytes before the last. That part has all counts of the contexts of three
 bytes and more that end so; the shorter ones are few, and every task knows them. It
-prices the runs and sends the prices back to the blocks, which add them up for each text.
+prices the runs and sends one price for each back to the blocks, which add them up for each text.
 
-Texts come in several languages, so each language (any grouping of the training
-texts) with a fair share of all words has counts of its own, and the rest share
-them. A text's probability is the mean over these families, weighted by their shares
-of the training words; the grouping of the scored text is not looked at.
+Texts come in several languages, so each language (any grouping of the texts) with a
+fair share of all training words has counts of its own, by which its texts are scored.
+Texts of other groups, or of none, are scored by the counts of all training texts together.
 
 Beside the model stands a plain estimate from word counts. Counts of
 frequent words (at least one in `WORD_SHARE` of all, so a bounded number) go to
@@ -252,41 +251,41 @@ def _block_runs(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _send_runs(block: pa.Table) -> pa.Table:
-    """(part, block, family, runs, counts) of a block's distinct runs; -1 is the family of texts that don't train."""
+    """(part, block, place, train, runs, counts) of a block's distinct runs."""
     run, n, first = _block_runs(block)
     parts = np.flatnonzero(np.diff(first))
-    family = block["place"][0].as_py() if block["train"][0].as_py() else -1
+    place, train = block["place"][0].as_py(), block["train"][0].as_py()
     cut = lambda values: pa.array([packed(values[first[p] : first[p + 1]]) for p in parts], pa.binary())
     columns = [pa.array(parts, pa.int32()), pa.array([block["block"][0].as_py()] * len(parts), pa.int64())]
-    columns += [pa.array([family] * len(parts), pa.int32()), cut(run), cut(n.astype(np.uint32))]
-    return pa.Table.from_arrays(columns, names=["part", "block", "family", "runs", "counts"])
+    columns += [pa.array([place] * len(parts), pa.int32()), pa.array([train] * len(parts)), cut(run), cut(n.astype(np.uint32))]
+    return pa.Table.from_arrays(columns, names=["part", "block", "place", "train", "runs", "counts"])
 
 
-def _price_runs(sent, families: int):
-    """A part's function that gives each block the log10 probabilities of its runs, in their order, by each family."""
+def _price_runs(sent):
+    """A part's function that gives each block the log10 probabilities of its runs, in their order."""
 
     def price(part: pa.Table) -> pa.Table:
         asked = [unpacked(x, np.uint64).ravel() for x in part["runs"].to_pylist()]
         counts = [unpacked(x, np.uint32).ravel() for x in part["counts"].to_pylist()]
-        trained_by, run = part["family"].to_pylist(), counted_runs(np.sort(np.concatenate(asked)))[0]
-        places = [np.searchsorted(run, x) for x in asked]
-        symbol, context = (run & np.uint64(255)).astype(np.int64), context_of(run)
-        prices = np.full((len(run), families), -np.log10(256), dtype=np.float32)
-        for column, (k, short) in enumerate(sent.value.items()):
-            n = np.zeros(len(run), dtype=np.int64)
-            for at, count, family in zip(places, counts, trained_by):
-                if family == k:
-                    n[at] += count
-            seen = n > 0
-            prices[:, column] = trie_of(short + levels(run[seen], n[seen], ORDER, SHORT + 1)).log10(symbol, context)
-        columns = [part["block"], part["part"], pa.array([packed(prices[at]) for at in places], pa.binary())]
-        return pa.Table.from_arrays(columns, names=["block", "part", "prices"])
+        places, trains, prices = part["place"].to_pylist(), part["train"].to_pylist(), [b""] * len(asked)
+        for place in set(places):
+            own = [k for k, p in enumerate(places) if p == place]
+            run = counted_runs(np.sort(np.concatenate([asked[k] for k in own])))[0]
+            found = np.full(len(run), -np.log10(256))
+            if short := sent.value.get(place):
+                taught = [k for k, p in enumerate(places) if trains[k] and place in (0, p)]
+                seen = [np.concatenate([x[k] for k in taught] or [x[0][:0]]) for x in (asked, counts)]
+                trie = trie_of(short + levels(seen[0], seen[1].astype(np.int64), ORDER, SHORT + 1))
+                found = trie.log10((run & np.uint64(255)).astype(np.int64), context_of(run))
+            for k in own:
+                prices[k] = packed(found.astype(np.float32)[np.searchsorted(run, asked[k])])
+        return pa.Table.from_arrays([part["block"], part["part"], pa.array(prices, pa.binary())], names=["block", "part", "prices"])
 
     return price
 
 
-def _add_up(sent, families: int):
-    """A block's function that gives each text its tokens, the sums over its frequent words, its other words, and its score by each family."""
+def _add_up(sent):
+    """A block's function that gives each text its tokens, the sums over its frequent words, its other words, and its score."""
 
     def add(block: pa.Table, priced: pa.Table) -> pa.Table:
         frequent, table = sent.value
@@ -294,7 +293,7 @@ def _add_up(sent, families: int):
         place_of = lambda w: place.get(w, 0)
         table = np.vstack((np.zeros(table.shape[1]), table))  # the first row is for words that aren't listed
         known = Places(_block_runs(block)[0])
-        prices = np.concatenate([unpacked(x, np.float32, families) for x in priced.sort_by("part")["prices"].to_pylist()])
+        prices = np.concatenate([unpacked(x, np.float32).ravel() for x in priced.sort_by("part")["prices"].to_pylist()])
         found = []
         for piece in pieces(block.select(["doc_id", "text", "train"]).to_batches(), "text"):
             texts = [tokens(x) for x in piece.column(1).cast(pa.binary()).to_pylist()]
@@ -305,11 +304,11 @@ def _add_up(sent, families: int):
             rest = np.flatnonzero(at == 0)
             n_rest = np.add.reduceat(at == 0, first, dtype=np.int64)
             run, begin = runs(texts)
-            scores = np.add.reduceat(prices[known.of(run)], begin, axis=0, dtype=np.float64)
-            listed = [lists(x.ravel(), np.full(len(n), x.shape[1]), pa.float64()) for x in (sums, scores)]
+            scores = np.add.reduceat(prices[known.of(run)], begin, dtype=np.float64)
+            listed = lists(sums.ravel(), np.full(len(n), sums.shape[1]), pa.float64())
             others = lists([words[k] for k in rest], n_rest, pa.binary())
-            columns = [piece.column(0), piece.column(2), pa.array(n), listed[0], others, listed[1]]
-            found.append(pa.RecordBatch.from_arrays(columns, names=["doc_id", "train", "n_tokens", "sums", "others", "by_family"]))
+            columns = [piece.column(0), piece.column(2), pa.array(n), listed, others, pa.array(scores)]
+            found.append(pa.RecordBatch.from_arrays(columns, names=["doc_id", "train", "n_tokens", "sums", "others", "score"]))
         return pa.Table.from_batches(found)
 
     return add
@@ -333,27 +332,26 @@ def score(docs: DataFrame, train_on: Column, doc_id: str = "doc_id", text: str =
     sums = words.agg(F.sum("trained"), F.count_if(F.col("trained") > 0), F.sum("n")).first()
     trained, distinct, total = (int(x or 0) for x in sums)
 
-    # Large families have places from 1 on, the others share place 0.
+    # Large families have places from 1 on, the others share place 0, where all training texts count.
     sizes = counted.where("family is not null").groupBy("family").agg(F.sum("n").alias("n"))
     large = {r["family"]: r["n"] for r in sizes.where(F.col("n") >= trained / GROUP_SHARE).orderBy("family").collect()}
     place = (F.coalesce(F.array_position(F.array(*map(F.lit, large)), group), F.lit(0)) if large else F.lit(0)).cast("int")
-    shares = [(trained - sum(large.values())) / max(trained, 1), *(n / trained for n in large.values())]
     columns = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), train_on.alias("train"), place.alias("place"))
     short = columns.where("train").select("text", "place").mapInArrow(_count_short, "family int, run bigint, n bigint")
     short = short.groupBy("family", "run").agg(F.sum("n").alias("n")).toArrow()
     of, run, n = (np.asarray(short.column(c)) for c in ("family", "run", "n"))
     spark = docs.sparkSession
-    shortest = {int(k): levels(run[of == k].astype(np.uint64), n[of == k], SHORT, 0) for k in np.unique(of)}
-    families = max(len(shortest), 1)
+    own = {int(k): of == k for k in np.unique(of)} | ({0: of >= 0} if len(of) else {})
+    shortest = {k: levels(run[which].astype(np.uint64), n[which], SHORT, 0) for k, which in own.items()}
 
     # A block has texts of one place, which all train or all don't.
     kind = F.col("place") * 2 + F.col("train").cast("int")
     held = {r["kind"]: r["size"] or 0 for r in columns.groupBy(kind.alias("kind")).agg(F.sum(F.octet_length("text")).alias("size")).collect()}
-    blocks = F.array(*[F.lit(held.get(k, 0) // BLOCK_BYTES + 1) for k in range(2 * len(shares))])
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.get(blocks, kind)) * (2 * len(shares)) + kind
+    blocks = F.array(*[F.lit(held.get(k, 0) // BLOCK_BYTES + 1) for k in range(2 * len(large) + 2)])
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.get(blocks, kind)) * (2 * len(large) + 2) + kind
     dealt = columns.withColumn("block", block.cast("bigint")).repartition("block")
-    asked = dealt.groupBy("block").applyInArrow(_send_runs, "part int, block bigint, family int, runs binary, counts binary")
-    price = _price_runs(spark.sparkContext.broadcast(shortest), families)
+    asked = dealt.groupBy("block").applyInArrow(_send_runs, "part int, block bigint, place int, train boolean, runs binary, counts binary")
+    price = _price_runs(spark.sparkContext.broadcast(shortest))
     priced = asked.groupBy("part").applyInArrow(price, "block bigint, part int, prices binary")
 
     # What a word adds to a text: 1 if it is known, and its part of the plain estimate.
@@ -361,9 +359,9 @@ def score(docs: DataFrame, train_on: Column, doc_id: str = "doc_id", text: str =
     listed = words.select("word", (F.col("n") >= total / WORD_SHARE).alias("frequent"), parts)
     frequent = listed.where("frequent").select("word", "parts").toArrow().combine_chunks()
     table = np.asarray(frequent["parts"].combine_chunks().flatten()).reshape(-1, 2)
-    add = _add_up(spark.sparkContext.broadcast((frequent["word"].to_pylist(), table)), families)
+    add = _add_up(spark.sparkContext.broadcast((frequent["word"].to_pylist(), table)))
     id_type = columns.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, train boolean, n_tokens bigint, sums array<double>, others array<binary>, by_family array<double>"
+    schema = f"doc_id {id_type}, train boolean, n_tokens bigint, sums array<double>, others array<binary>, score double"
     texts = saved(dealt.groupBy("block").cogroup(priced.groupBy("block")).applyInArrow(add, schema))
     texts = texts.withColumn("row", F.monotonically_increasing_id())
 
@@ -372,12 +370,8 @@ def score(docs: DataFrame, train_on: Column, doc_id: str = "doc_id", text: str =
     whole = texts.drop("others").join(added, "row", "left")
     part = [F.col("sums")[k] + F.coalesce(F.col("added")[k], F.lit(0.0)) for k in range(2)]
     spread = float(np.log10(trained + 0.5 * (distinct + 1)))
-    weights = [float(np.log10(shares[k])) for k in shortest] or [0.0]
-    by_family = F.array(*[F.col("by_family")[k] + weight for k, weight in enumerate(weights)])
-    best = F.array_max("by_family")
-    mean = best + F.log10(F.aggregate(F.transform("by_family", lambda x: F.pow(F.lit(10.0), x - best)), F.lit(0.0), lambda a, x: a + x))
-    return whole.withColumn("by_family", by_family).select(
+    return whole.select(
         "doc_id", "train", "n_tokens", F.round(part[0]).cast("bigint").alias("n_known"),
         F.lit(trained).cast("bigint").alias("train_tokens"),
-        (part[1] - F.col("n_tokens") * spread).alias("base_score"), mean.alias("score"),
+        (part[1] - F.col("n_tokens") * spread).alias("base_score"), "score",
     )
