@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saferow.llm.columns import BLANKS, free_name, saved
+from saferow.llm.columns import BLANKS, free_name, saved, written
 from saferow.llm.components import components
 from saferow.llm.wordarrays import find_words, lists, mixed, pieces, window_hashes
 from saferow.operators.keys import lookup_join
@@ -303,13 +303,13 @@ def _likely(nodes: DataFrame, percent: int) -> DataFrame:
 def _candidates(meeting: DataFrame, joined: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs (a, b) of nodes in different components that may be alike; with `nearest`, about one for each node."""
     placed = meeting.where("node is not null").dropDuplicates(["node"]).join(joined, "node", "left")
-    placed = saved(placed.select("node", "grp", "signature", F.coalesce("component", "node").alias("component")))
+    placed = written(placed.select("node", "grp", "signature", F.coalesce("component", "node").alias("component")))
     groups = placed.groupBy("grp").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.when(F.count(F.lit(1)) == 1, F.first("signature")).alias("signature"),
     )
     posted = meeting.where("node is null").select("token", "grp", "size", "place").distinct()
-    posted = saved(posted.join(groups.select("grp", "low", "high"), "grp"))
+    posted = written(posted.join(groups.select("grp", "low", "high"), "grp"))
     tokens = posted.groupBy("token").agg(F.min("low").alias("l"), F.max("high").alias("h"), F.count(F.lit(1)).alias("n"))
     tokens = tokens.where("l < h").select("token", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     # Each block of a token's groups meets each other block in a cell.
@@ -345,13 +345,13 @@ def link(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: i
     """
     rows = docs.select(F.xxhash64(doc_id, text).alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    described = saved(
+    described = written(
         rows.mapInArrow(
             _describe, f"row bigint, doc_id {kind}, size bigint, node bigint, sketch array<bigint>, chunk int, counters binary"
         )
     )
     members = described.where("node is not null").drop("chunk", "counters")
-    nodes = saved(
+    nodes = written(
         members.where("size > 0").groupBy("node").agg(F.min("row").alias("row"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
     )
 
@@ -364,7 +364,7 @@ def link(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: i
     ranks = counted.mapInArrow(_ranks, "chunk int, ranks binary").orderBy("chunk").toArrow()["ranks"].to_pylist()
     rank = np.frombuffer(b"".join(ranks), dtype=np.uint8) if ranks else np.zeros(1 << COUNTER_BITS, dtype=np.uint8)
     prefixes = rows.select("text").mapInArrow(_prefixes(rank, percent), PREFIXES)
-    meeting = saved(prefixes.repartition("token").sortWithinPartitions("token").mapInArrow(_meeting, PREFIXES))
+    meeting = written(prefixes.repartition("token").sortWithinPartitions("token").mapInArrow(_meeting, PREFIXES))
 
     for nearest in (True, False):
         more = saved(_candidates(meeting, joined, percent, nearest))

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saferow.llm.columns import saved
+from saferow.llm.columns import saved, written
 from saferow.llm.wordarrays import Words, find_words, lists, mixed, pieces, window_hashes
 from saferow.operators.keys import lookup_join
 
@@ -169,7 +169,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         key.alias("doc_id"), F.col(text).alias("text"),
     )
     kind = rows.schema["doc_id"].dataType.simpleString()
-    blocks = saved(
+    blocks = written(
         rows.select("row", "age", "text").mapInArrow(_index(width), "row bigint, age bigint, number int, anchor bigint, block bigint")
     )
     oldest = blocks.groupBy("anchor", "block").agg(F.min("age").alias("oldest"), F.max("age").alias("newest"))
@@ -179,7 +179,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.collect_set(F.when(F.col("oldest") < F.col("age"), F.col("number"))).alias("known"),
         F.collect_set(F.when(F.col("oldest") >= F.col("age"), F.col("number"))).alias("open"),
     )
-    parsed = saved(
+    parsed = written(
         rows.join(marked, "row", "left").mapInArrow(
             _parse(width),
             f"row bigint, age bigint, doc_id {kind}, n_words bigint, n_removed bigint, kept_sha256 string, "
