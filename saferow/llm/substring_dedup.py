@@ -173,11 +173,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         rows.select("row", "age", "text").mapInArrow(_index(width), "row bigint, age bigint, number int, anchor bigint, block bigint")
     )
     oldest = blocks.groupBy("anchor", "block").agg(F.min("age").alias("oldest"), F.max("age").alias("newest"))
-    shared = oldest.groupBy("anchor").agg(F.min("oldest").alias("a"), F.max("newest").alias("b")).where("a < b")
-    known = oldest.join(shared, "anchor", "left_semi").select("anchor", "block", "oldest")
-    marked = blocks.join(known, ["anchor", "block"]).groupBy("row").agg(
-        F.collect_set(F.when(F.col("oldest") < F.col("age"), F.col("number"))).alias("known"),
-        F.collect_set(F.when(F.col("oldest") >= F.col("age"), F.col("number"))).alias("open"),
+    shared = oldest.groupBy("anchor").agg(F.min("oldest").alias("a"), F.max("newest").alias("b"), F.count(F.lit(1)).alias("n")).where("a < b")
+    # Equal windows have equal anchors, so where an anchor has one block only, its first holder has no window to look up.
+    known = oldest.join(shared, "anchor").select("anchor", "block", "oldest", (F.col("n") > 1).alias("varied"))
+    duplicate = F.col("oldest") < F.col("age")
+    marked = blocks.join(known, ["anchor", "block"]).where(duplicate | F.col("varied")).groupBy("row").agg(
+        F.collect_set(F.when(duplicate, F.col("number"))).alias("known"),
+        F.collect_set(F.when(~duplicate, F.col("number"))).alias("open"),
     )
     parsed = written(
         rows.join(marked, "row", "left").mapInArrow(
