@@ -30,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,7 +48,6 @@ COUNTER_BITS = 22  # tokens are counted in 2^22 counters, by their first bits
 CHUNK_BITS = 16  # counters in one row, while they are summed
 SIGNATURE_WORDS = 16  # 64-bit words of a set's signature
 EARLIER = 6  # tokens before a token by which a pair is known to have met already
-LONG_RUN = 1_000_000  # rows of one token that a task holds at once
 BLOCK = 4096  # groups of one token that are compared with each other in one go, about
 
 
@@ -171,8 +171,8 @@ def _runs(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
 
 
-def _whole_runs(batches: Iterator[pa.RecordBatch], key: str, most: int | None = None) -> Iterator[pa.Table]:
-    """Sorted rows in tables that don't cut a run of equal keys, unless it is longer than `most`."""
+def _whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Sorted rows in tables that don't cut a run of equal keys."""
     rest = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
@@ -181,39 +181,36 @@ def _whole_runs(batches: Iterator[pa.RecordBatch], key: str, most: int | None =
         if last:
             yield rows.slice(0, last).combine_chunks()
         rest = rows.slice(last)
-        if most and rest.num_rows > most:
-            yield rest.combine_chunks()
-            rest = None
     if rest is not None and rest.num_rows:
         yield rest.combine_chunks()
 
 
-def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows in order of token, those whose token several groups hold, and all that name a node.
+def _meeting(percent: int):
+    """Tasks that keep, once for each group, the tokens it shares with a group of like size, and all rows that name a node.
 
-    A run of one token that is longer than LONG_RUN comes in several tables. While all its rows are of
-    one group, one row is held back, and follows when another group turns up.
+    Rows come in order of token, size and group, so a group meets another of like size in a token
+    exactly if the group just before or after it there is one. Only the last row is held back.
     """
-    last, held = None, None
-    for rows in _whole_runs(batches, "token", LONG_RUN):
-        token, group = np.asarray(rows["token"]), np.asarray(rows["grp"])
-        new = _runs(token)
-        several = np.minimum.reduceat(group, new) != np.maximum.reduceat(group, new)
-        if token[0] != last:
-            held = None
-        elif held is None:
-            several[0] = True
-        elif several[0] or group[0] != held["grp"][0].as_py():
-            several[0] = True
-            yield from held.to_batches()
-            held = None
-        if several[-1]:
-            held = None
-        elif held is None or len(new) > 1:
-            held = rows.slice(int(new[-1]), 1)
-        last = token[-1]
-        keep = np.repeat(several, np.diff(np.append(new, len(group)))) | np.asarray(rows["node"].is_valid())
-        yield from rows.filter(pa.array(keep)).combine_chunks().to_batches()
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, sent = None, False
+        for batch in batches:
+            named = batch.column(batch.schema.get_field_index("node")).is_valid()
+            yield batch.filter(named)
+            rows = pa.Table.from_batches([batch.filter(pc.invert(named))])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            if not rows.num_rows:
+                continue
+            token, group = np.asarray(rows["token"]), np.asarray(rows["grp"])
+            new = np.flatnonzero(np.concatenate(([True], (token[1:] != token[:-1]) | (group[1:] != group[:-1]))))
+            token, size = token[new], np.asarray(rows["size"])[new]
+            near = (token[1:] == token[:-1]) & (100 * size[:-1] >= percent * size[1:])
+            kept = np.append(near, False) | np.insert(near, 0, False)
+            kept[0] &= not sent
+            yield from rows.take(pa.array(new[kept])).combine_chunks().to_batches()
+            held, sent = rows.slice(int(new[-1]), 1), bool(kept[-1] or (len(new) == 1 and sent))
+
+    return scan
 
 
 def _close(percent: int, nearest: bool):
@@ -308,7 +305,7 @@ def _candidates(meeting: DataFrame, joined: DataFrame, percent: int, nearest: bo
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.when(F.count(F.lit(1)) == 1, F.first("signature")).alias("signature"),
     )
-    posted = meeting.where("node is null").select("token", "grp", "size", "place").distinct()
+    posted = meeting.where("node is null").select("token", "grp", "size", "place")
     posted = written(posted.join(groups.select("grp", "low", "high"), "grp"))
     tokens = posted.groupBy("token").agg(F.min("low").alias("l"), F.max("high").alias("h"), F.count(F.lit(1)).alias("n"))
     tokens = tokens.where("l < h").select("token", F.ceil(F.col("n") / BLOCK).alias("blocks"))
@@ -364,7 +361,8 @@ def link(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: i
     ranks = counted.mapInArrow(_ranks, "chunk int, ranks binary").orderBy("chunk").toArrow()["ranks"].to_pylist()
     rank = np.frombuffer(b"".join(ranks), dtype=np.uint8) if ranks else np.zeros(1 << COUNTER_BITS, dtype=np.uint8)
     prefixes = rows.select("text").mapInArrow(_prefixes(rank, percent), PREFIXES)
-    meeting = written(prefixes.repartition("token").sortWithinPartitions("token").mapInArrow(_meeting, PREFIXES))
+    ordered = prefixes.repartition("token").sortWithinPartitions("token", "size", "grp", "place")
+    meeting = written(ordered.mapInArrow(_meeting(percent), PREFIXES))
 
     for nearest in (True, False):
         more = saved(_candidates(meeting, joined, percent, nearest))
