@@ -45,6 +45,12 @@ def committed(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return sorted((p.toString() for p in found if fs.exists(marker(p, "_SUCCESS"))), key=lambda p: p.rsplit("/", 1)[1])
 
 
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Mark a folder of several tables as complete, once all of them are written."""
+    fs, marker = _fs(spark, f"{folder}/_SUCCESS")
+    fs.create(marker, False).close()
+
+
 class TableStore:
     """A folder of named, versioned Parquet tables."""
 
@@ -93,8 +99,7 @@ class GrowingTables:
         part = f"{self.root}/{new_version()}"
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{part}/{name}")
-        fs, marker = _fs(self.spark, f"{part}/_SUCCESS")
-        fs.create(marker, False).close()
+        mark_committed(self.spark, part)
 
     def read(self, name: str) -> DataFrame:
         """All committed rows of a table; there must be a part."""
