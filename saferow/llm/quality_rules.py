@@ -2,9 +2,10 @@
 
 A text is compared with references measured on the corpus itself: for each
 language, the average histogram of character classes and, where very common words
-are listed for it, the average histogram of these. The Jensen-Shannon distance to the nearest reference
+are listed for it, the average histogram of these. The Jensen-Shannon distance to them
 decides; short texts are guarded, since a histogram of few characters or words
-says little. Everything is built-in column code.
+says little. A language has a reference only if enough texts support it, and characters are
+compared with a text's own language alone, so junk can't vouch for junk. Everything is built-in column code.
 
 Null or blank texts have no words and fail the base rule. Columns other than
 the text and language are passed through; repeated rows are judged alike.
@@ -46,11 +47,12 @@ class Limits:
 
     min_words: int = 10  # fewer words fail
     max_repeat_percent: int = 20  # a larger share of words in repeated five-word windows fails
-    # Largest distances to the nearest reference. A histogram of n items strays by chance, so 1/sqrt(n) is allowed on top.
+    # Largest distances to a reference. A histogram of n items strays by chance, so 1/sqrt(n) is allowed on top.
     characters: float = 0.18
     common_words: float = 0.20
     min_characters: int = 80  # shorter texts are not compared by characters
     min_common_words: int = 60  # texts with fewer words are not compared by common words
+    min_texts: int = 20  # languages with fewer texts to compare have no reference
     languages: dict[str, list[str]] = field(default_factory=lambda: COMMON_WORDS)
 
 
@@ -140,6 +142,14 @@ def _nearest(p: Column, lang_means: list[list[float]]) -> Column:
     return let(shares(p), lambda x: F.array_min(F.transform(means, lambda q: distance(x, q))))
 
 
+def _own(p: Column, lang: Column, lang_means: dict[str, list[float]]) -> Column:
+    """Distance of a histogram of counts to the reference of its language; null without one."""
+    if not lang_means:
+        return F.lit(None).cast("double")
+    means = F.create_map(*[x for name, q in lang_means.items() for x in (F.lit(name), F.array(*map(F.lit, q)))])
+    return let(F.try_element_at(means, lang), lambda q: F.when(q.isNotNull(), let(shares(p), lambda x: distance(x, q))))
+
+
 def judge(
     docs: DataFrame, keep: Sequence[str], text: str = "text", lang: str = "lang", limits: Limits = Limits()
 ) -> DataFrame:
@@ -176,10 +186,14 @@ def judge(
     listed = F.col("_lang").isin(list(limits.languages))
     fit = {"_characters": comparable["_characters"] & F.col("_lang").isNotNull(), "common": comparable["common"] & listed}
     histograms = measured.select("_lang", *[F.when(fit[c], shares(F.col(c))).alias(c) for c in size])
-    means = [F.when(F.count(c) > 0, F.array(*[F.avg(F.col(c)[k]) for k in range(n)])).alias(c) for c, n in size.items()]
+    means = [F.when(F.count(c) >= limits.min_texts, F.array(*[F.avg(F.col(c)[k]) for k in range(n)])).alias(c) for c, n in size.items()]
     references = histograms.where("_lang is not null").groupBy("_lang").agg(*means).orderBy("_lang").collect()
 
-    away = {c: F.when(fit[c], _nearest(F.col(c), [list(r[c]) for r in references if r[c]])) for c in size}
+    away = {
+        "_characters": _own(F.col("_characters"), F.col("_lang"), {r["_lang"]: r["_characters"] for r in references if r["_characters"]}),
+        "common": _nearest(F.col("common"), [r["common"] for r in references if r["common"]]),
+    }
+    away = {c: F.when(fit[c], far) for c, far in away.items()}
     by_chance = lambda length: 1 / F.sqrt(F.greatest(length, F.lit(1)))
     compared = measured.withColumns({"character_distance": away["_characters"], "word_distance": away["common"]})
     strange = (
