@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from saferow.operators.keys import dense_index, lookup_join
+from saferow.operators.clean import dedupe_rows, surrogate_id
+from saferow.operators.keys import dense_index, lookup_join, position_index, rows_at
 from saferow.sources.csv_export import read_back, write_csv
 from saferow.sources.store import TableStore
 
@@ -63,3 +64,22 @@ def test_lookup_join_byte_bound_takes_salted_path(spark):
     assert a == b and len(b) == 200
     plan = lookup_join(big, small, ["key"], "left", max_broadcast_bytes=1000)._jdf.queryExecution().optimizedPlan().toString()
     assert "_salt" in plan
+
+
+@pytest.mark.parametrize("keys", [range(0, 9000, 2), [-4097, -64, -1, 0, 63, 64, 127, 4095, 4096, 2**40, 2**40 + 63], []])
+def test_rows_at_indexed_positions_are_ranked(spark, keys):
+    held = spark.createDataFrame([(k,) for k in keys], "k bigint")
+    near = sorted({k + d for k in keys for d in (-64, -1, 0, 1, 64)})
+    rows = spark.createDataFrame([(f"row {k}", k) for k in near], "name string, k bigint")
+    got = {(r.name_, r.k, r.i) for r in rows_at(rows, position_index(held, "k"), "k", "i").withColumnRenamed("name", "name_").collect()}
+    assert got == {(f"row {k}", k, i) for i, k in enumerate(sorted(keys))}
+
+
+def test_dedupe_and_numbering_move_no_records(spark):
+    rows = [(9 - i, "a" if i % 3 else None, None if i % 3 else "a", -0.0 if i % 2 else 0.0) for i in range(10)]
+    raw = spark.createDataFrame(rows, "src_row bigint, x string, y string, z double")
+    numbered = surrogate_id(dedupe_rows(raw))
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan.split("Join")[0] and "Repartition" not in plan
+    assert sorted((r.vehicle_id, r.src_row, r.x, r.y) for r in numbered.collect()) == [(0, 0, None, "a"), (1, 1, "a", None)]
+    assert "hashpartitioning(src_row" not in numbered._jdf.queryExecution().executedPlan().toString()
