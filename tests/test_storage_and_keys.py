@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from saferow.operators.clean import dedupe_rows, surrogate_id
 from saferow.operators.keys import dense_index, lookup_join, position_index, rows_at
 from saferow.sources.csv_export import read_back, write_csv
+from saferow.sources.raw import scan_raw
 from saferow.sources.store import TableStore
 
 
@@ -75,6 +76,21 @@ def test_rows_at_indexed_positions_are_ranked(spark, keys):
     assert got == {(f"row {k}", k, i) for i, k in enumerate(sorted(keys))}
 
 
+@pytest.mark.parametrize("files, moved", [(2, True), (6, False)])
+def test_scan_moves_records_only_where_most_cores_would_idle(spark, scratch, files, moved):
+    path = f"{scratch}/raw-{uuid.uuid4().hex}"
+    spark.range(60).selectExpr("id AS src_row", "'x' AS MAKE").repartition(files).write.parquet(path)
+    raw = scan_raw(spark, path)
+    assert ("Repartition" in raw._jdf.queryExecution().optimizedPlan().toString()) == moved
+    assert raw.count() == 60
+
+
+def test_dedupe_tells_values_of_every_plain_type_apart(spark):
+    rows = [(0, b"\xff", 1.0, "1.0"), (1, b"\xfe", 1.0, "1.0"), (2, None, 1.0, "1.0"), (3, b"\xff", None, "1.0"), (4, b"\xff", 1.0, None), (5, b"\xff", 1.0, "1.0")]
+    raw = spark.createDataFrame(rows, "src_row bigint, x binary, y double, z string")
+    assert sorted(r.src_row for r in dedupe_rows(raw).collect()) == [0, 1, 2, 3, 4]
+
+
 def test_dedupe_and_numbering_move_no_records(spark):
     rows = [(9 - i, "a" if i % 3 else None, None if i % 3 else "a", -0.0 if i % 2 else 0.0) for i in range(10)]
     raw = spark.createDataFrame(rows, "src_row bigint, x string, y string, z double")
