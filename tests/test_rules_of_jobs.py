@@ -90,6 +90,23 @@ def test_models_learn_from_complete_rows_and_predict_null_for_others(spark):
     assert same[0] == same[1]
 
 
+def test_forest_draws_blocks_of_equal_rows_and_counts_every_row(spark):
+    """Ten kinds of rows, two ratings each: however many rows there are, a forest keeps about as many blocks as asked for."""
+    rows = spark.range(20_000).selectExpr(
+        "id AS vehicle_id", "2011 + id % 10 AS MODEL_YR", "1D AS equipment_score", "IF(id % 40 < 10, 5D, 1D + id % 10 / 10) AS OVERALL_STARS"
+    )
+    names = ["MODEL_YR", "equipment_score"]
+    drawn = ml.drawn_rows(rows, names, 500)
+    assert drawn.count() <= 500 + 20
+    counted = {tuple(r) for r in drawn.groupBy(*names, "OVERALL_STARS").agg(F.round(F.sum("weight")).cast("bigint")).collect()}
+    assert counted == {tuple(r) for r in rows.groupBy(*names, "OVERALL_STARS").count().collect()}
+    assert {tuple(r) for r in ml.drawn_rows(rows, names).drop("weight").collect()} == {tuple(r) for r in rows.collect()}
+    means = {r[0]: r[1] for r in rows.groupBy("MODEL_YR").agg(F.avg("OVERALL_STARS")).collect()}
+    predicted = ml.predict_forest(ml.fit_forest(rows, names, trees=40, draws=500), rows.limit(10), names)
+    for r in predicted.join(rows, "vehicle_id").collect():
+        assert r.prediction == pytest.approx(means[r.MODEL_YR], abs=0.15)
+
+
 def test_answers_with_nan_are_not_json():
     from saferow.functions.answers import check_answer, parse_snapshot
 
